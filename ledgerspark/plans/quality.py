@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from ledgerspark.functions.columns import is_blank, nan_to_null, trim_ws
 from ledgerspark.plans.report import DIMENSIONS, invoice_subtotal_report_df, kept_base_groups, subtotal_report
 from ledgerspark.session import work_dir
+from ledgerspark.sources.snapshot import SnapshotTable
 from ledgerspark.sources import tables
 
 YEAR_END_CUTOFF = "2025-01-06 00:00:00"
@@ -131,45 +132,21 @@ def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 class CurrentInvoiceTable:
-    """A Parquet table holding the current version of each invoice.
+    """A table holding the current version of each invoice.
 
-    Every merge writes a complete new snapshot ``v<N>`` next to the previous
-    ones.  Spark writes a snapshot's ``_SUCCESS`` marker only when its job
-    commits, so the current snapshot is the highest one with a marker: a
-    failed merge leaves the previous snapshot current and a reader never sees
-    a partial one.
+    Each merge writes a complete new snapshot (see :class:`SnapshotTable`), so
+    a failed merge leaves the previous snapshot current and re-merging a batch
+    already merged yields the same rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
-        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
-
-    def _fs(self):
-        jvm = self.spark._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        return root, root.getFileSystem(self.spark._jsc.hadoopConfiguration())
-
-    def committed_versions(self) -> list[int]:
-        root, fs = self._fs()
-        if not fs.exists(root):
-            return []
-        out = []
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("v") and name[1:].isdigit() and \
-                    fs.exists(self.spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[1:]))
-        return sorted(out)
+        self.table, self.schema = SnapshotTable(spark, path), schema
 
     def read(self) -> DataFrame:
-        versions = self.committed_versions()
-        if not versions:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v{versions[-1]}")
+        return self.table.read(self.schema)
 
     def merge(self, batch: DataFrame) -> None:
-        versions = self.committed_versions()
-        target = f"{self.path}/v{(versions[-1] + 1) if versions else 0}"
-        merge_latest(self.read(), batch.select(*self.schema.names)).write.mode("overwrite").parquet(target)
+        self.table.write(merge_latest(self.read(), batch.select(*self.schema.names)))
 
 
 def invoice_current_upsert(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ merges every record of a file that uses another one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -41,27 +42,32 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 # Writer options that keep text exact: leading and trailing white space,
-# embedded line breaks, quotes and the difference between null and empty.
+# embedded line breaks and quotes survive, null is written as an empty
+# unquoted field and the empty string as a quoted empty field ``""``.
 EXACT_CSV_WRITE = {
     "header": "true",
     "escape": '"',
-    "quoteAll": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": '""',
-    "nullValue": "",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# Spark's reader maps both an unquoted empty field and a quoted ``""`` to its
+# null value.  Reading quoted empties as a private marker first, then turning
+# the marker back into the empty string, keeps the two apart.
+_EMPTY_MARKER = "\u0001empty\u0001"
+
 EXACT_CSV_READ = {
     "header": "true",
     "escape": '"',
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": "",
+    "emptyValue": _EMPTY_MARKER,
     "nullValue": "",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "mode": "FAILFAST",
 }
 
@@ -69,9 +75,8 @@ EXACT_CSV_READ = {
 def write_csv_sharded(df: DataFrame, path: str, mode: str = "overwrite", **options) -> None:
     """Write a folder of CSV part files, one per partition, each with its header.
 
-    Fields are quoted so that commas, quotes, line breaks and white space read
-    back unchanged with :func:`read_csv_exact`; null is written as an empty
-    unquoted field and the empty string as ``""``.
+    Fields are quoted where needed, so that commas, quotes, line breaks and
+    white space read back unchanged with :func:`read_csv_exact`.
     """
     opts = dict(EXACT_CSV_WRITE)
     opts.update(options)
@@ -82,20 +87,24 @@ def read_csv_exact(spark: SparkSession, path: str, schema: T.StructType, **optio
     """Read back a folder written by :func:`write_csv_sharded` with its schema."""
     opts = dict(EXACT_CSV_READ)
     opts.update(options)
-    return spark.read.schema(schema).options(**opts).csv(path)
+    df = spark.read.schema(schema).options(**opts).csv(path)
+    fixed = {f.name: F.when(F.col(f.name) == _EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name))
+             for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    return df.withColumns(fixed) if fixed else df
 
 
 def write_csv_single(df: DataFrame, path: str, mode: str = "overwrite", **options) -> str:
     """Write exactly one CSV file with a header line first and no index column.
 
-    The rows are brought to one partition only for the final write, after all
-    distributed work is done; the returned path is that single part file.
-    Use it for hand-over files of bounded size, such as a finished report.
+    The rows are shuffled into one partition only for the final write, so the
+    work before it keeps its parallelism (``coalesce(1)`` would pull the
+    upstream aggregate into a single task too); the returned path is that
+    single part file.  Use it for hand-over files such as a finished report.
     """
     opts = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false"}
     opts.update(options)
-    df.coalesce(1).write.mode(mode).options(**opts).csv(path)
+    df.repartition(1).write.mode(mode).options(**opts).csv(path)
     jvm_path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration())
     parts = [st.getPath().toString() for st in fs.listStatus(jvm_path)
