@@ -72,21 +72,20 @@ def tier_multiplicity(tiers: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("m")))
 
 
-def base_measures(invoices: DataFrame, tiers: DataFrame, dims: list[str] | None = None,
-                  derived: dict[str, Column] | None = None) -> DataFrame:
-    """All base groups of the report with their measures, before the ARAP/ACCR filter.
+def entity_partials(invoices: DataFrame) -> DataFrame:
+    """Per (legal_entity, counter_party): the partial measures the report is built from.
 
-    ``dims`` are the base-group dimensions (default legal entity, counterparty,
-    tier); ``derived`` adds invoice-side dimensions computed from invoice
-    columns (for example an issue month).  Columns: the dimensions,
-    ``max_rating``, ``value_arap`` and ``value_accr`` (null-preserving),
-    ``listed_rows`` (ARAP or ACCR rows) and ``rows`` (all joined rows).
+    Columns: legal_entity, counter_party, arap, accr (null when nothing to
+    add), max_rating, listed_rows (ARAP or ACCR rows) and rows.  Partials of
+    separate batches merge by adding sums and counts and taking the larger
+    maximum, which is how a stream keeps the report current.
     """
-    dims = list(dims or DIMENSIONS)
-    derived = dict(derived or {})
-    invoice_dims = {d: F.col(d) for d in dims if d not in ("tier", "counter_party") and d not in derived}
-    invoice_dims.update(derived)
-    partial = _invoice_side(invoices, invoice_dims)
+    return _invoice_side(invoices, {"legal_entity": F.col("legal_entity")})
+
+
+def join_partials_to_tiers(partial: DataFrame, tiers: DataFrame, dims: list[str],
+                           invoice_dims: list[str]) -> DataFrame:
+    """Base groups from invoice-side partials and the tier lookup (see :func:`base_measures`)."""
     joined = partial.join(tier_multiplicity(tiers), "counter_party")
     m = F.col("m")
     scaled = joined.select(
@@ -103,6 +102,33 @@ def base_measures(invoices: DataFrame, tiers: DataFrame, dims: list[str] | None
                  F.sum("rows").alias("rows")))
 
 
+def base_measures(invoices: DataFrame, tiers: DataFrame, dims: list[str] | None = None,
+                  derived: dict[str, Column] | None = None) -> DataFrame:
+    """All base groups of the report with their measures, before the ARAP/ACCR filter.
+
+    ``dims`` are the base-group dimensions (default legal entity, counterparty,
+    tier); ``derived`` adds invoice-side dimensions computed from invoice
+    columns (for example an issue month).  Columns: the dimensions,
+    ``max_rating``, ``value_arap`` and ``value_accr`` (null-preserving),
+    ``listed_rows`` (ARAP or ACCR rows) and ``rows`` (all joined rows).
+    """
+    dims = list(dims or DIMENSIONS)
+    derived = dict(derived or {})
+    invoice_dims = {d: F.col(d) for d in dims if d not in ("tier", "counter_party") and d not in derived}
+    invoice_dims.update(derived)
+    partial = _invoice_side(invoices, invoice_dims)
+    return join_partials_to_tiers(partial, tiers, dims, list(invoice_dims))
+
+
+def report_from_partials(partials: DataFrame, tiers: DataFrame) -> DataFrame:
+    """The report (short measure names) from (legal_entity, counter_party) partials."""
+    base = join_partials_to_tiers(partials, tiers, DIMENSIONS, ["legal_entity"])
+    kept = (base.where(F.col("listed_rows") > 0)
+            .withColumn("value_arap", F.coalesce("value_arap", F.lit(0.0)))
+            .withColumn("value_accr", F.coalesce("value_accr", F.lit(0.0))))
+    return subtotal_report(kept, DIMENSIONS)
+
+
 def kept_base_groups(invoices: DataFrame, tiers: DataFrame, dims: list[str] | None = None,
                      derived: dict[str, Column] | None = None) -> DataFrame:
     """Base groups with at least one ARAP or ACCR row, sums zero-filled."""
