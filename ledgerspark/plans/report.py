@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.columns import nan_to_null
+from ledgerspark.operators.projection import rename_columns
 from ledgerspark.operators.subtotals import subtotal_labels, subtotal_sets
 from ledgerspark.sources import tables
 
@@ -171,6 +172,12 @@ def invoice_subtotal_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoice_subtotal_report_df(tables.invoices(spark, data_dir), tables.tiers(spark, data_dir))
 
 
+def report_short_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report with its measure columns renamed to max_rating, sum_arap and sum_accr."""
+    long_report = invoice_subtotal_report(spark, data_dir)
+    return rename_columns(long_report, dict(zip(REPORT_COLUMNS[3:], SHORT_MEASURES)))
+
+
 def base_group_status_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept base groups: max rating and zero-filled ARAP/ACCR sums, before subtotals."""
     kept = kept_base_groups(tables.invoices(spark, data_dir), tables.tiers(spark, data_dir))
@@ -240,6 +247,40 @@ def report_with_grouping_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return subtotal_report(kept, DIMENSIONS, grouping_id="grouping_id")
 
 
+def exact_amount(value: Column) -> Column:
+    """A double amount as an exact two-decimal number, rounded half-up.
+
+    The double's shortest decimal text (what it was written as) is parsed, so
+    2.675 becomes 2.68 rather than the 2.67 its binary value would give.
+    NaN becomes null.
+    """
+    return nan_to_null(value).cast("string").cast("decimal(20,2)")
+
+
+def base_group_decimal_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept base groups with exact ARAP/ACCR money sums and joined row counts.
+
+    Sums run in wide decimals (no rounding, no silent overflow; an overflow of
+    the 18-digit result raises) and do not depend on summation order.
+    """
+    inv = tables.invoices(spark, data_dir)
+    status = F.col("status")
+    amount = exact_amount(F.col("value"))
+    partial = (inv.where(F.col("legal_entity").isNotNull() & F.col("counter_party").isNotNull())
+               .groupBy("legal_entity", "counter_party")
+               .agg(F.sum(F.when(status == "ARAP", amount)).cast("decimal(38,2)").alias("arap"),
+                    F.sum(F.when(status == "ACCR", amount)).cast("decimal(38,2)").alias("accr"),
+                    F.count(F.when(status.isin("ARAP", "ACCR"), F.lit(1))).alias("listed_rows"),
+                    F.count(F.lit(1)).alias("rows")))
+    m = F.col("m")
+    zero = F.lit(0).cast("decimal(38,2)")
+    return (partial.join(tier_multiplicity(tables.tiers(spark, data_dir)), "counter_party")
+            .where(F.col("listed_rows") > 0)
+            .select(*DIMENSIONS, (F.col("rows") * m).alias("rows"),
+                    (F.coalesce("arap", zero) * m).cast("decimal(18,2)").alias("arap"),
+                    (F.coalesce("accr", zero) * m).cast("decimal(18,2)").alias("accr")))
+
+
 # The report as SQL over views named invoices and tiers, for checking the
 # DataFrame plan against an independent engine.
 INVOICE_SUBTOTAL_REPORT_SQL = """
@@ -278,3 +319,15 @@ WHERE i.legal_entity IS NOT NULL AND t.tier IS NOT NULL
 GROUP BY i.legal_entity, i.counter_party, t.tier
 HAVING count(*) FILTER (WHERE i.status IN ('ARAP', 'ACCR')) > 0
 """
+
+BASE_GROUP_DECIMAL_SUMS_SQL = """
+SELECT i.legal_entity, i.counter_party, t.tier, count(*) AS rows,
+       CAST(coalesce(sum(CAST(CAST(CASE WHEN isnan(i.value) THEN NULL ELSE i.value END AS VARCHAR)
+                              AS DECIMAL(20,2))) FILTER (WHERE i.status = 'ARAP'), 0) AS DECIMAL(18,2)) AS arap,
+       CAST(coalesce(sum(CAST(CAST(CASE WHEN isnan(i.value) THEN NULL ELSE i.value END AS VARCHAR)
+                              AS DECIMAL(20,2))) FILTER (WHERE i.status = 'ACCR'), 0) AS DECIMAL(18,2)) AS accr
+FROM invoices i JOIN tiers t ON i.counter_party = t.counter_party
+WHERE i.legal_entity IS NOT NULL AND t.tier IS NOT NULL
+GROUP BY i.legal_entity, i.counter_party, t.tier
+HAVING count(*) FILTER (WHERE i.status IN ('ARAP', 'ACCR')) > 0
+"""
