@@ -95,8 +95,8 @@ def csv_scan_any_newline(spark: SparkSession, data_dir: str, out_dir: str | None
     """Tier rows written with bare-CR line endings and read back with the separator unset."""
     out = out_dir or work_dir(spark, "tiers_csv_cr")
     trs = tables.tiers(spark, data_dir)
-    trs.write.mode("overwrite").options(header="true", lineSep="\r", escape='"').csv(out)
-    return csv.read_csv_typed(spark, out, tables.TIER_SCHEMA)
+    csv.write_csv_sharded(trs, out, lineSep="\r")
+    return csv.read_csv_exact(spark, out, trs.schema)
 
 
 # The statuses the report sums, with the report column each one feeds.
