@@ -101,8 +101,12 @@ def report_keyed_reconciliation(spark: SparkSession, data_dir: str, tolerance: f
     """Classify each report key as match, differs, primary_only, shadow_only or ambiguous."""
     runs = tables.report_runs(spark, data_dir).where(F.col("run_id").isin("primary", "shadow"))
     distinct_rows = runs.select("run_id", *REPORT_RUN_COLUMNS).distinct()
-    measures = F.struct("max_rating", "sum_arap", "sum_accr")
-    per_key = distinct_rows.groupBy("run_id", *KEYS).agg(F.count(F.lit(1)).alias("n"), F.min(measures).alias("m"))
+    # The measures are only read where a key has one distinct row, so a plain
+    # maximum per column (hash-aggregable, unlike a struct) returns that row.
+    per_key = distinct_rows.groupBy("run_id", *KEYS).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.struct(F.max("max_rating").alias("max_rating"), F.max("sum_arap").alias("sum_arap"),
+                 F.max("sum_accr").alias("sum_accr")).alias("m"))
     p = per_key.where(F.col("run_id") == "primary").drop("run_id").alias("p")
     s = per_key.where(F.col("run_id") == "shadow").drop("run_id").alias("s")
     joined = p.join(s, KEYS, "full")

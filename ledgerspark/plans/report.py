@@ -188,26 +188,22 @@ def dropped_base_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base groups the report drops because none of their rows is ARAP or ACCR.
 
     ``statuses`` lists each group's distinct non-null statuses in code-point
-    order.  Only the dropped groups' counterparties need their statuses, so the
-    distinct statuses are gathered per (entity, counterparty) after a semi join
-    on the small dropped set; a status list holds at most the distinct status
-    spellings, never the group's rows.
+    order.  It is gathered in the same per-(entity, counterparty) aggregate as
+    the other measures; a status set holds at most the distinct spellings,
+    never the group's rows, and is combined map-side like the counts.
     """
     inv = tables.invoices(spark, data_dir)
-    trs = tables.tiers(spark, data_dir)
-    base = base_measures(inv, trs)
-    dropped = base.where(F.col("listed_rows") == 0)
-    statuses = (inv.where(F.col("legal_entity").isNotNull() & F.col("counter_party").isNotNull()
-                          & F.col("status").isNotNull())
-                .select("legal_entity", "counter_party", "status")
-                .distinct()
-                .join(dropped.select("legal_entity", "counter_party").distinct(),
-                      ["legal_entity", "counter_party"], "left_semi")
-                .groupBy("legal_entity", "counter_party")
-                .agg(F.array_sort(F.collect_list("status")).alias("statuses")))
-    return (dropped.join(statuses, ["legal_entity", "counter_party"], "left")
-            .select(*DIMENSIONS, F.col("rows").cast("bigint").alias("rows"), "max_rating",
-                    F.coalesce("statuses", F.array().cast("array<string>")).alias("statuses")))
+    status = F.col("status")
+    partial = (inv.where(F.col("legal_entity").isNotNull() & F.col("counter_party").isNotNull())
+               .groupBy("legal_entity", "counter_party")
+               .agg(F.max("rating").alias("max_rating"),
+                    F.count(F.when(status.isin("ARAP", "ACCR"), F.lit(1))).alias("listed_rows"),
+                    F.count(F.lit(1)).alias("rows"),
+                    F.collect_set("status").alias("statuses"))
+               .where(F.col("listed_rows") == 0))
+    return (partial.join(tier_multiplicity(tables.tiers(spark, data_dir)), "counter_party")
+            .select(*DIMENSIONS, (F.col("rows") * F.col("m")).alias("rows"), "max_rating",
+                    F.array_sort("statuses").alias("statuses")))
 
 
 def entity_tier_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -331,3 +327,13 @@ WHERE i.legal_entity IS NOT NULL AND t.tier IS NOT NULL
 GROUP BY i.legal_entity, i.counter_party, t.tier
 HAVING count(*) FILTER (WHERE i.status IN ('ARAP', 'ACCR')) > 0
 """
+
+DROPPED_BASE_GROUPS_SQL = """
+SELECT i.legal_entity, i.counter_party, t.tier, count(*) AS rows, max(i.rating) AS max_rating,
+       coalesce(list_sort(list_distinct(list(i.status) FILTER (WHERE i.status IS NOT NULL))), []::VARCHAR[])
+         AS statuses
+FROM invoices i JOIN tiers t ON i.counter_party = t.counter_party
+WHERE i.legal_entity IS NOT NULL AND t.tier IS NOT NULL
+GROUP BY i.legal_entity, i.counter_party, t.tier
+HAVING count(*) FILTER (WHERE i.status IN ('ARAP', 'ACCR')) = 0
+"""
