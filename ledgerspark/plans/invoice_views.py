@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerspark.functions.columns import nan_to_null, rating_bit, sum_where
+from ledgerspark.functions.columns import rating_bit, sum_where
 from ledgerspark.operators.aggregate import aggregate_by_key, group_max, group_sum, reduce_by_key
 from ledgerspark.operators.joins import join_inner_multikey, join_outer_suffixed
 from ledgerspark.operators.projection import (add_constant, conform_columns, fill_falsy, fill_null,

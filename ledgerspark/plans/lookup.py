@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.columns import nan_to_null, sum_where, trim_ws
+from ledgerspark.functions.columns import nan_to_null, trim_ws
 from ledgerspark.operators.joins import join_lookup, outer_merge_lookup
 from ledgerspark.session import work_dir
 from ledgerspark.sources import tables
@@ -214,3 +214,12 @@ SELECT legal_entity,
        coalesce(sum(v) FILTER (WHERE tier IS NULL OR tier NOT IN ('1','2','3','4','5','6')), 0) AS other_tiers
 FROM j GROUP BY legal_entity
 """
+
+TIER_LOOKUP_CLEANUP_SQL = """
+WITH t AS (SELECT counter_party, regexp_replace(tier, '^\\s+|\\s+$', '', 'g') AS tier FROM tiers),
+c AS (SELECT counter_party, list_sort(list_distinct(list(tier))) AS candidates
+      FROM t WHERE tier IS NOT NULL AND tier <> '' GROUP BY counter_party)
+SELECT counter_party, CASE WHEN len(candidates) = 1 THEN candidates[1] END AS tier,
+       len(candidates) > 1 AS ambiguous, candidates
+FROM c
+"""

@@ -283,3 +283,37 @@ HAVING grouping(legal_entity, counter_party, tier) < 7
 REPORT_FROM_LATEST_VERSIONS_SQL = REPORT_AS_OF_LOAD_CUTOFF_SQL.replace(
     "inv AS (SELECT * FROM invoices WHERE loaded_at < TIMESTAMP '2025-01-06 00:00:00')",
     "inv AS (SELECT * FROM invoices QUALIFY row_number() OVER (PARTITION BY invoice_id ORDER BY loaded_at DESC) = 1)")
+
+CONFLICTING_INVOICE_VERSIONS_SQL = """
+WITH v AS (SELECT DISTINCT ON (invoice_id, loaded_at) invoice_id, loaded_at, value, status, rating FROM invoices),
+r AS (SELECT *, row_number() OVER (PARTITION BY invoice_id ORDER BY loaded_at) AS f,
+                row_number() OVER (PARTITION BY invoice_id ORDER BY loaded_at DESC) AS l,
+                count(*) OVER (PARTITION BY invoice_id) AS versions FROM v)
+SELECT a.invoice_id, a.versions, a.loaded_at AS first_loaded_at, b.loaded_at AS last_loaded_at,
+       a.value IS DISTINCT FROM b.value AS value_changed, a.status IS DISTINCT FROM b.status AS status_changed,
+       a.rating IS DISTINCT FROM b.rating AS rating_changed
+FROM r a JOIN r b ON a.invoice_id = b.invoice_id AND a.f = 1 AND b.l = 1
+WHERE a.versions >= 2
+"""
+
+REPORT_RESTATEMENT_DELTA_SQL = """
+WITH before AS (""" + REPORT_AS_OF_LOAD_CUTOFF_SQL + """),
+after AS (""" + REPORT_AS_OF_LOAD_CUTOFF_SQL.replace(
+    "inv AS (SELECT * FROM invoices WHERE loaded_at < TIMESTAMP '2025-01-06 00:00:00')",
+    "inv AS (SELECT * FROM invoices)") + """),
+j AS (SELECT coalesce(b.legal_entity, a.legal_entity) AS legal_entity,
+             coalesce(b.counter_party, a.counter_party) AS counter_party, coalesce(b.tier, a.tier) AS tier,
+             b.max_rating AS rating_before, a.max_rating AS rating_after, b.sum_arap AS arap_before,
+             a.sum_arap AS arap_after, b.sum_accr AS accr_before, a.sum_accr AS accr_after,
+             b.sum_arap IS NOT NULL AS in_b, a.sum_arap IS NOT NULL AS in_a
+      FROM before b FULL OUTER JOIN after a ON b.legal_entity = a.legal_entity
+        AND b.counter_party = a.counter_party AND b.tier = a.tier),
+c AS (SELECT *, CASE WHEN NOT in_b THEN 'new' WHEN NOT in_a THEN 'gone'
+                     WHEN rating_before IS DISTINCT FROM rating_after
+                       OR abs(arap_before - arap_after) > 1e-9 * greatest(abs(arap_before), abs(arap_after))
+                       OR abs(accr_before - accr_after) > 1e-9 * greatest(abs(accr_before), abs(accr_after))
+                     THEN 'changed' END AS change FROM j)
+SELECT legal_entity, counter_party, tier, change, rating_before, rating_after, arap_before, arap_after,
+       accr_before, accr_after
+FROM c WHERE change IS NOT NULL
+"""

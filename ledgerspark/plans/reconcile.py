@@ -194,3 +194,28 @@ SELECT CASE WHEN p > s THEN 'primary_only' ELSE 'shadow_only' END AS side,
        legal_entity, counter_party, tier, max_rating, sum_arap, sum_accr, abs(p - s) AS surplus
 FROM c WHERE p <> s
 """
+
+REPORT_KEYED_RECONCILIATION_SQL = """
+WITH d AS (SELECT DISTINCT run_id, legal_entity, counter_party, tier, max_rating, sum_arap, sum_accr
+           FROM report_runs WHERE run_id IN ('primary', 'shadow')),
+k AS (SELECT run_id, legal_entity, counter_party, tier, count(*) AS n, max(max_rating) AS r,
+             max(sum_arap) AS a, max(sum_accr) AS c
+      FROM d GROUP BY 1, 2, 3, 4),
+p AS (SELECT * FROM k WHERE run_id = 'primary'), s AS (SELECT * FROM k WHERE run_id = 'shadow'),
+j AS (SELECT coalesce(p.legal_entity, s.legal_entity) AS legal_entity,
+             coalesce(p.counter_party, s.counter_party) AS counter_party, coalesce(p.tier, s.tier) AS tier,
+             p.n AS pn, s.n AS sn, p.r AS pr, s.r AS sr, p.a AS pa, s.a AS sa, p.c AS pc, s.c AS sc
+      FROM p FULL OUTER JOIN s ON p.legal_entity = s.legal_entity AND p.counter_party = s.counter_party
+                               AND p.tier = s.tier)
+SELECT legal_entity, counter_party, tier,
+       CASE WHEN pn > 1 OR sn > 1 THEN 'ambiguous'
+            WHEN sn IS NULL THEN 'primary_only'
+            WHEN pn IS NULL THEN 'shadow_only'
+            WHEN pr IS DISTINCT FROM sr
+              OR (isnan(pa) <> isnan(sa)) OR (NOT isnan(pa) AND NOT isnan(sa) AND abs(pa - sa) > 1e-6 * greatest(abs(pa), abs(sa)))
+              OR (isnan(pc) <> isnan(sc)) OR (NOT isnan(pc) AND NOT isnan(sc) AND abs(pc - sc) > 1e-6 * greatest(abs(pc), abs(sc)))
+            THEN 'differs' ELSE 'match' END AS status,
+       CASE WHEN pn = 1 AND sn = 1 THEN sa - pa END AS arap_delta,
+       CASE WHEN pn = 1 AND sn = 1 THEN sc - pc END AS accr_delta
+FROM j
+"""

@@ -337,3 +337,57 @@ WHERE i.legal_entity IS NOT NULL AND t.tier IS NOT NULL
 GROUP BY i.legal_entity, i.counter_party, t.tier
 HAVING count(*) FILTER (WHERE i.status IN ('ARAP', 'ACCR')) = 0
 """
+
+
+def _report_sql(dims: list[str], derived: dict[str, str], fixed: list[str] = ()) -> str:
+    """SQL for the report with the given base dimensions (DuckDB dialect), for checks."""
+    inv_cols = ", ".join(f"{expr} AS {name}" for name, expr in derived.items())
+    inv_select = "i.*" + (f", {inv_cols}" if inv_cols else "")
+    base_dims = list(fixed) + list(dims)
+    dim_sql = ", ".join(base_dims)
+    not_null = " AND ".join(f"{d} IS NOT NULL" for d in base_dims)
+    rolled = ", ".join(dims)
+    labels = ", ".join(f"CASE WHEN grouping({d}) = 1 THEN 'Total' ELSE {d} END AS {d}" for d in dims)
+    full = (1 << len(dims)) - 1
+    fixed_sel = "".join(f"{d}, " for d in fixed)
+    group_by = (f"GROUP BY {', '.join(fixed)}, CUBE ({rolled})" if fixed else f"GROUP BY CUBE ({rolled})")
+    return f"""
+WITH inv AS (SELECT {inv_select} FROM invoices i),
+j AS (SELECT inv.*, t.tier FROM inv JOIN tiers t ON inv.counter_party = t.counter_party),
+base AS (
+  SELECT {dim_sql}, max(rating) AS rating,
+         coalesce(sum(CASE WHEN isnan(value) THEN NULL ELSE value END) FILTER (WHERE status = 'ARAP'), 0) AS arap,
+         coalesce(sum(CASE WHEN isnan(value) THEN NULL ELSE value END) FILTER (WHERE status = 'ACCR'), 0) AS accr
+  FROM j WHERE {not_null} AND counter_party IS NOT NULL
+  GROUP BY {dim_sql}
+  HAVING count(*) FILTER (WHERE status IN ('ARAP', 'ACCR')) > 0)
+SELECT {fixed_sel}{labels}, max(rating) AS max_rating, CAST(sum(arap) AS DOUBLE) AS sum_arap,
+       CAST(sum(accr) AS DOUBLE) AS sum_accr
+FROM base {group_by}
+HAVING grouping({rolled}) < {full}
+"""
+
+
+ENTITY_TIER_SUBTOTALS_SQL = _report_sql(["legal_entity", "tier"], {})
+FOUR_DIMENSION_SUBTOTALS_SQL = _report_sql(
+    ["legal_entity", "counter_party", "tier", "quarter"], {"quarter": "'Q' || CAST(quarter(i.issued_at) AS VARCHAR)"})
+MONTHLY_SUBTOTAL_REPORT_SQL = _report_sql(
+    ["legal_entity", "counter_party", "tier"], {"month": "strftime(i.issued_at, '%Y-%m')"}, fixed=["month"])
+
+REPORT_WITH_GROUPING_ID_SQL = """
+WITH base AS (
+  SELECT i.legal_entity, i.counter_party, t.tier, max(i.rating) AS rating,
+         coalesce(sum(CASE WHEN isnan(i.value) THEN NULL ELSE i.value END) FILTER (WHERE i.status = 'ARAP'), 0) AS arap,
+         coalesce(sum(CASE WHEN isnan(i.value) THEN NULL ELSE i.value END) FILTER (WHERE i.status = 'ACCR'), 0) AS accr
+  FROM invoices i JOIN tiers t ON i.counter_party = t.counter_party
+  WHERE i.legal_entity IS NOT NULL AND t.tier IS NOT NULL
+  GROUP BY 1, 2, 3
+  HAVING count(*) FILTER (WHERE i.status IN ('ARAP', 'ACCR')) > 0)
+SELECT CASE WHEN grouping(legal_entity) = 1 THEN 'Total' ELSE legal_entity END AS legal_entity,
+       CASE WHEN grouping(counter_party) = 1 THEN 'Total' ELSE counter_party END AS counter_party,
+       CASE WHEN grouping(tier) = 1 THEN 'Total' ELSE tier END AS tier,
+       CAST(grouping(legal_entity, counter_party, tier) AS INTEGER) AS grouping_id,
+       max(rating) AS max_rating, CAST(sum(arap) AS DOUBLE) AS sum_arap, CAST(sum(accr) AS DOUBLE) AS sum_accr
+FROM base GROUP BY CUBE (legal_entity, counter_party, tier)
+HAVING grouping(legal_entity, counter_party, tier) < 7
+"""
