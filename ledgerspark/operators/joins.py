@@ -59,6 +59,57 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str | list[str],
                          *[F.col(f"r.{c}") for c in lookup.columns if c not in keys])
 
 
+def heavy_keys(df: DataFrame, key: str, share: float) -> list:
+    """Key values holding at least ``share`` of all rows (at most ``1/share`` of them).
+
+    Counts per key are combined map-side, so this costs one light aggregation
+    however skewed the keys are; the returned list is bounded by ``1/share``.
+    """
+    total = df.count()
+    if total == 0:
+        return []
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    return [r[0] for r in counts.where(F.col("__n") >= F.lit(share * total)).select(key).collect()]
+
+
+def skew_aware_lookup_join(facts: DataFrame, lookup: DataFrame, key: str, null_safe: bool = False,
+                           broadcast_rows: int = 2_000_000, hot_share: float = 0.01,
+                           salt_buckets: int = 64) -> DataFrame:
+    """Inner lookup join on one key that stays balanced when a few keys hold much of the facts.
+
+    * A lookup of at most ``broadcast_rows`` rows is broadcast: no shuffle of
+      the facts at all.
+    * Otherwise both sides are shuffled on the key, and every key holding at
+      least ``hot_share`` of the fact rows is salted: its fact rows are spread
+      over ``salt_buckets`` buckets by a hash of the whole row (so a retried
+      task rebuilds the same buckets) and its few lookup rows are copied into
+      every bucket, so no task receives more than about
+      ``hot_share / salt_buckets`` of the facts for one key.
+
+    With ``null_safe`` a null key matches a null key.  Columns: the facts'
+    columns, then the lookup's other columns.
+    """
+    others = [c for c in lookup.columns if c != key]
+    k = F.col(key)
+    join_key = [F.coalesce(k.cast("string"), F.lit("")).alias("__k"), k.isNull().alias("__knull")] if null_safe \
+        else [k.alias("__k"), F.lit(False).alias("__knull")]
+    f = facts.select("*", *join_key)
+    lk = lookup.select(*join_key, *others)
+    if not null_safe:
+        f, lk = f.where(F.col("__k").isNotNull()), lk.where(F.col("__k").isNotNull())
+    small = bounded_broadcast(lk, broadcast_rows)
+    if small is not lk:
+        return f.join(small, ["__k", "__knull"], "inner").select(*facts.columns, *others)
+    hot = heavy_keys(f.where(F.col("__k").isNotNull()), "__k", hot_share)
+    is_hot = F.col("__k").isin(hot) if hot else F.lit(False)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salt_buckets)).cast("int")
+    salted_facts = f.withColumn("__salt", F.when(is_hot, salt).otherwise(F.lit(0)))
+    buckets = F.when(is_hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_lookup = lk.withColumn("__salt", F.explode(buckets))
+    joined = salted_facts.join(salted_lookup, ["__k", "__knull", "__salt"], "inner")
+    return joined.select(*facts.columns, *others)
+
+
 def join_inner_multikey(a: DataFrame, b: DataFrame, keys: list[str], null_safe: bool = True) -> DataFrame:
     """Inner join on a composite key: keep keys present on both sides."""
     return join_lookup(a, b, keys, null_safe=null_safe, how="inner")

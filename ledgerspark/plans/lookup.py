@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.columns import nan_to_null, trim_ws
-from ledgerspark.operators.joins import join_lookup, outer_merge_lookup
+from ledgerspark.operators.joins import outer_merge_lookup, skew_aware_lookup_join
 from ledgerspark.session import work_dir
 from ledgerspark.sources import tables
 
@@ -25,11 +25,12 @@ def invoices_with_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices enriched with their counterparty's tier by an inner lookup join.
 
     Equality is exact and null matches null; a counterparty with several tier
-    rows yields one row per tier row.  When the lookup is too large to
-    broadcast, Spark's skew-join handling splits the hot counterparty's
-    partition of the invoice side.
+    rows yields one row per tier row.  A lookup too large to broadcast is
+    joined by shuffle, with the counterparties that hold at least 1% of the
+    invoices salted across buckets so none of them lands in a single task.
     """
-    return join_lookup(tables.invoices(spark, data_dir), tables.tiers(spark, data_dir), "counter_party")
+    return skew_aware_lookup_join(tables.invoices(spark, data_dir), tables.tiers(spark, data_dir),
+                                  "counter_party", null_safe=True)
 
 
 def invoice_tier_outer_merge(spark: SparkSession, data_dir: str) -> DataFrame:

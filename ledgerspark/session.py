@@ -45,6 +45,24 @@ def build_session(app_name: str = "ledgerspark", master: str | None = None,
     return spark
 
 
+def scale_settings(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
+                   max_partitions: int = 100_000) -> dict[str, str]:
+    """Shuffle and scan sizing for an input of ``input_bytes``.
+
+    Shuffles start with about one partition per ``partition_bytes`` of input
+    (adaptive execution then merges small ones), so each reduce task's share
+    fits in executor memory and spills rarely; scans split files into
+    ``partition_bytes`` pieces.
+    """
+    partitions = max(8, min(max_partitions, -(-input_bytes // partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes // 2),
+    }
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -56,7 +74,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     a local session (tests, a laptop) falls back to a fresh private folder, and
     the setting is then filled in so later calls agree.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = (spark.conf.get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getCheckpointDir())
     if root:
         return root.rstrip("/")
     if not _is_local(spark):

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.columns import (format_delimited, is_int_text, is_number_text, split_csv_quoted,
                                            split_delimited, trim_ws)
 from ledgerspark.operators.aggregate import aggregate_by_key, conditional_sums, reduce_by_key, row_count
-from ledgerspark.operators.joins import (bounded_broadcast, join_lookup, join_outer_merge, join_outer_suffixed,
-                                         outer_merge_lookup)
+from ledgerspark.operators.joins import (bounded_broadcast, heavy_keys, join_lookup, join_outer_merge,
+                                         join_outer_suffixed, outer_merge_lookup, skew_aware_lookup_join)
 from ledgerspark.operators.projection import (add_constant, conform_columns, fill_falsy, fill_null,
                                               rename_columns, select_columns)
 from ledgerspark.operators.sort import sort_with_position
@@ -183,3 +183,34 @@ def test_table_diff_membership_and_nan(spark):
     diff = table_diff(a, b)
     sides = sorted(r.side for r in diff.collect())
     assert sides == ["primary_only", "primary_only", "shadow_only", "shadow_only"]
+
+
+def test_skew_aware_join_salts_heavy_keys(spark):
+    facts = spark.createDataFrame([("hot", i) for i in range(300)] + [("cold", 1), (None, 2), ("x", 3)],
+                                  "k string, v int")
+    lookup = spark.createDataFrame([("hot", "a"), ("hot", "b"), ("cold", "c")], "k string, t string")
+    broadcast_path = skew_aware_lookup_join(facts, lookup, "k")
+    salted_path = skew_aware_lookup_join(facts, lookup, "k", broadcast_rows=1, hot_share=0.5, salt_buckets=7)
+    want = [tuple(r) for r in facts.join(lookup, "k").select("k", "v", "t").collect()]
+    assert len(want) == 601
+    assert_same_rows([tuple(r) for r in broadcast_path.collect()], want)
+    assert_same_rows([tuple(r) for r in salted_path.collect()], want)
+    assert heavy_keys(facts, "k", 0.5) == ["hot"]
+    nullsafe_lookup = lookup.unionByName(spark.createDataFrame([(None, "n")], "k string, t string"))
+    for kwargs in ({}, {"broadcast_rows": 1, "hot_share": 0.5, "salt_buckets": 3}):
+        got = skew_aware_lookup_join(facts, nullsafe_lookup, "k", null_safe=True, **kwargs)
+        assert_same_rows([tuple(r) for r in got.collect()], want + [(None, 2, "n")])
+
+
+def test_salted_path_on_skewed_invoices_matches_sql(spark, small_dir):
+    from ledgerspark.plans.lookup import INVOICES_WITH_TIER_SQL
+    from ledgerspark.sources import tables
+
+    from .helpers import duck
+    inv, trs = tables.invoices(spark, small_dir), tables.tiers(spark, small_dir)
+    got = skew_aware_lookup_join(inv, trs, "counter_party", null_safe=True, broadcast_rows=1, hot_share=0.01,
+                                 salt_buckets=16)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "__salt" in plan
+    want = duck(small_dir).execute(INVOICES_WITH_TIER_SQL).fetchall()
+    assert_same_rows([tuple(r) for r in got.collect()], want)
