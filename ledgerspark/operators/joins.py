@@ -72,42 +72,46 @@ def heavy_keys(df: DataFrame, key: str, share: float) -> list:
     return [r[0] for r in counts.where(F.col("__n") >= F.lit(share * total)).select(key).collect()]
 
 
-def skew_aware_lookup_join(facts: DataFrame, lookup: DataFrame, key: str, null_safe: bool = False,
-                           broadcast_rows: int = 2_000_000, hot_share: float = 0.01,
+def skew_aware_lookup_join(facts: DataFrame, lookup: DataFrame, key: str | list[str], null_safe: bool = False,
+                           how: str = "inner", broadcast_rows: int = 2_000_000, hot_share: float = 0.01,
                            salt_buckets: int = 64) -> DataFrame:
-    """Inner lookup join on one key that stays balanced when a few keys hold much of the facts.
+    """Lookup join (inner or left) that stays balanced when a few keys hold much of the facts.
 
     * A lookup of at most ``broadcast_rows`` rows is broadcast: no shuffle of
       the facts at all.
     * Otherwise both sides are shuffled on the key, and every key holding at
       least ``hot_share`` of the fact rows is salted: its fact rows are spread
       over ``salt_buckets`` buckets by a hash of the whole row (so a retried
-      task rebuilds the same buckets) and its few lookup rows are copied into
-      every bucket, so no task receives more than about
-      ``hot_share / salt_buckets`` of the facts for one key.
+      task rebuilds the same buckets) and its lookup rows are copied into every
+      bucket, so no task receives more than about ``hot_share / salt_buckets``
+      of the facts for one key.  Each fact row sits in exactly one bucket, so a
+      left join still keeps unmatched facts once.
 
     With ``null_safe`` a null key matches a null key.  Columns: the facts'
     columns, then the lookup's other columns.
     """
-    others = [c for c in lookup.columns if c != key]
-    k = F.col(key)
-    join_key = [F.coalesce(k.cast("string"), F.lit("")).alias("__k"), k.isNull().alias("__knull")] if null_safe \
-        else [k.alias("__k"), F.lit(False).alias("__knull")]
-    f = facts.select("*", *join_key)
-    lk = lookup.select(*join_key, *others)
-    if not null_safe:
-        f, lk = f.where(F.col("__k").isNotNull()), lk.where(F.col("__k").isNotNull())
+    keys = [key] if isinstance(key, str) else list(key)
+    others = [c for c in lookup.columns if c not in keys]
+    lk = lookup.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *others)
     small = bounded_broadcast(lk, broadcast_rows)
+
+    def condition(left: DataFrame, right: DataFrame, extra: list[str] = ()) -> Column:
+        parts = [left[k].eqNullSafe(right[f"__r_{k}"]) if null_safe else left[k] == right[f"__r_{k}"] for k in keys]
+        parts += [left[c] == right[c] for c in extra]
+        return reduce(lambda a, b: a & b, parts)
+
     if small is not lk:
-        return f.join(small, ["__k", "__knull"], "inner").select(*facts.columns, *others)
-    hot = heavy_keys(f.where(F.col("__k").isNotNull()), "__k", hot_share)
-    is_hot = F.col("__k").isin(hot) if hot else F.lit(False)
+        return facts.join(small, condition(facts, small), how).select(*facts.columns, *others)
+    hash_key = F.xxhash64(*[F.col(k) for k in keys])
+    hot = heavy_keys(facts.select(hash_key.alias("__h")), "__h", hot_share)
+    is_hot = hash_key.isin(hot) if hot else F.lit(False)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salt_buckets)).cast("int")
-    salted_facts = f.withColumn("__salt", F.when(is_hot, salt).otherwise(F.lit(0)))
-    buckets = F.when(is_hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_lookup = lk.withColumn("__salt", F.explode(buckets))
-    joined = salted_facts.join(salted_lookup, ["__k", "__knull", "__salt"], "inner")
-    return joined.select(*facts.columns, *others)
+    salted_facts = facts.withColumn("__salt", F.when(is_hot, salt).otherwise(F.lit(0)))
+    lookup_hot = F.xxhash64(*[F.col(f"__r_{k}") for k in keys]).isin(hot) if hot else F.lit(False)
+    buckets = F.when(lookup_hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_lookup = lk.withColumn("__salt", F.explode(buckets)).withColumnRenamed("__salt", "__r_salt")
+    cond = condition(salted_facts, salted_lookup) & (salted_facts["__salt"] == salted_lookup["__r_salt"])
+    return salted_facts.join(salted_lookup, cond, how).select(*facts.columns, *others)
 
 
 def join_inner_multikey(a: DataFrame, b: DataFrame, keys: list[str], null_safe: bool = True) -> DataFrame:
@@ -130,13 +134,13 @@ def join_outer_suffixed(a: DataFrame, b: DataFrame, keys: list[str],
 def outer_merge_lookup(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Full outer merge of a large fact table with a lookup on one key, null matching null.
 
-    Planned as a left join (whose fact side Spark can split when a key is hot,
-    or that can broadcast the lookup) plus the lookup rows whose key occurs in
+    Planned as a skew-aware left join (broadcast lookup, or heavy keys salted)
+    plus the lookup rows whose key occurs in
     no fact row.  The second part anti-joins the lookup with the facts'
     distinct keys, which are aggregated map-side first; a plain full outer
     join would put every row of a hot key into one task.
     """
-    matched = join_lookup(facts, lookup, key, null_safe=True, how="left")
+    matched = skew_aware_lookup_join(facts, lookup, key, null_safe=True, how="left")
     fact_keys = facts.select(key).distinct()
     orphans = lookup.alias("r").join(fact_keys.alias("k"), F.col(f"r.{key}").eqNullSafe(F.col(f"k.{key}")),
                                      "left_anti")

@@ -214,3 +214,14 @@ def test_salted_path_on_skewed_invoices_matches_sql(spark, small_dir):
     assert "__salt" in plan
     want = duck(small_dir).execute(INVOICES_WITH_TIER_SQL).fetchall()
     assert_same_rows([tuple(r) for r in got.collect()], want)
+
+
+def test_skew_aware_left_join_keeps_unmatched_once(spark):
+    facts = spark.createDataFrame([("hot", "a", i) for i in range(200)] + [("hot", "b", 1), ("cold", "a", 2),
+                                  (None, "a", 3)], "k1 string, k2 string, v int")
+    lookup = spark.createDataFrame([("hot", "a", "t1"), ("hot", "a", "t2"), ("cold", "z", "t3")],
+                                   "k1 string, k2 string, t string")
+    want = [tuple(r) for r in facts.join(lookup, ["k1", "k2"], "left").select("k1", "k2", "v", "t").collect()]
+    for kwargs in ({}, {"broadcast_rows": 1, "hot_share": 0.3, "salt_buckets": 5}):
+        got = skew_aware_lookup_join(facts, lookup, ["k1", "k2"], how="left", **kwargs)
+        assert_same_rows([tuple(r) for r in got.collect()], want)
