@@ -46,10 +46,17 @@ def _write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def load_feed(spark: SparkSession, lines: DataFrame, kind: str, out_dir: str) -> DataFrame:
-    """Load accepted files of one kind into ``out_dir/accepted`` and list rejects in ``out_dir/rejected``."""
-    loaded = feed.load_invoices(lines) if kind == "invoices" else feed.load_tiers(lines)
-    rejected = feed.rejected_files(lines).where(F.col("file_kind") == kind)
+    """Load accepted files of one kind into ``out_dir/accepted`` and list rejects in ``out_dir/rejected``.
+
+    The per-file verdicts are computed once and written to ``out_dir/files``;
+    both the reject list and the load read that small table, so the lines are
+    parsed for validation only once.
+    """
+    verdicts = _write_and_read(spark, feed.file_verdicts(lines), f"{out_dir}/files")
+    rejected = (verdicts.where(~F.col("valid") & (F.col("file_kind") == kind))
+                .select("file_name", "file_kind", "first_bad_line", "reason"))
     rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    loaded = feed.load_invoices(lines, verdicts) if kind == "invoices" else feed.load_tiers(lines, verdicts)
     return _write_and_read(spark, loaded, f"{out_dir}/accepted")
 
 

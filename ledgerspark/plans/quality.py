@@ -52,30 +52,38 @@ def conflicting_invoice_versions(spark: SparkSession, data_dir: str) -> DataFram
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: nulls, blank text, NaN, distinct non-null values, untrimmed text.
 
-    All measures of all columns are computed in one aggregation, then turned
-    into one row per column.
+    Two aggregations over the table: one with every per-row test of every
+    column, and one with only the exact distinct counts.  Kept apart, the
+    per-row tests run once per row in a plain hash aggregate, and only the
+    distinct counts go through Spark's expand-and-regroup plan.  Each result
+    is turned into one row per column and the two are joined on the column
+    name (one row per column on each side).
     """
-    aggs, names = [], []
+    tests, distincts, names = [], [], []
     for field in df.schema.fields:
         c = F.col(field.name)
         is_text = isinstance(field.dataType, T.StringType)
         is_float = isinstance(field.dataType, (T.DoubleType, T.FloatType))
         zero = F.lit(0).cast("bigint")
-        aggs += [
+        tests += [
             F.count(F.when(c.isNull(), 1)).alias(f"{field.name}__nulls"),
             (F.count(F.when(is_blank(c), 1)) if is_text else zero).alias(f"{field.name}__blanks"),
             (F.count(F.when(F.isnan(c), 1)) if is_float else zero).alias(f"{field.name}__nans"),
-            F.count_distinct(c).alias(f"{field.name}__distinct"),
             (F.count(F.when(c != trim_ws(c), 1)) if is_text else zero).alias(f"{field.name}__trimmed"),
         ]
+        distincts.append(F.count_distinct(c).alias(f"{field.name}__distinct"))
         names.append(field.name)
-    wide = df.agg(*aggs)
-    rows = [F.struct(F.lit(n).alias("column_name"),
-                     F.col(f"{n}__nulls").alias("nulls"), F.col(f"{n}__blanks").alias("blanks"),
-                     F.col(f"{n}__nans").alias("nans"), F.col(f"{n}__distinct").alias("distinct_values"),
-                     F.col(f"{n}__trimmed").alias("trimmed_differs"))
-            for n in names]
-    return wide.select(F.explode(F.array(*rows)).alias("p")).select("p.*")
+
+    def per_column(wide: DataFrame, measures: list[str]) -> DataFrame:
+        rows = [F.struct(F.lit(n).alias("column_name"), *[F.col(f"{n}__{m}").alias(m) for m in measures])
+                for n in names]
+        return wide.select(F.explode(F.array(*rows)).alias("p")).select("p.*")
+
+    checks = per_column(df.agg(*tests), ["nulls", "blanks", "nans", "trimmed"])
+    counts = per_column(df.agg(*distincts), ["distinct"])
+    return checks.join(counts, "column_name").select(
+        "column_name", "nulls", "blanks", "nans", F.col("distinct").alias("distinct_values"),
+        F.col("trimmed").alias("trimmed_differs"))
 
 
 def invoice_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,8 +171,14 @@ def invoice_current_upsert(spark: SparkSession, data_dir: str, table_path: str |
 
 
 def report_from_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The subtotal report over the latest version of each invoice only."""
-    inv = latest_versions(tables.invoices(spark, data_dir))
+    """The subtotal report over the latest version of each invoice only.
+
+    (invoice_id, loaded_at) fixes a whole row, so the latest version is picked
+    on the report's columns alone and the free-text memo never enters the
+    per-invoice aggregation.
+    """
+    needed = ["invoice_id", "loaded_at", "legal_entity", "counter_party", "rating", "status", "value"]
+    inv = latest_versions(tables.invoices(spark, data_dir).select(*needed))
     return invoice_subtotal_report_df(inv, tables.tiers(spark, data_dir), short_names=True)
 
 

@@ -108,17 +108,21 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
     return verdicts.join(earliest, ["file_name", "delivered_at"], "left_semi")
 
 
-def accepted_records(lines: DataFrame, kind: str) -> DataFrame:
-    """Parsed records of accepted files of one kind, earliest delivery per name."""
-    verdicts = file_verdicts(lines).where((F.col("file_kind") == kind) & F.col("valid"))
+def accepted_records(lines: DataFrame, kind: str, verdicts: DataFrame | None = None) -> DataFrame:
+    """Parsed records of accepted files of one kind, earliest delivery per name.
+
+    ``verdicts`` may pass in already computed :func:`file_verdicts`.
+    """
+    verdicts = (verdicts if verdicts is not None else file_verdicts(lines)).where(
+        (F.col("file_kind") == kind) & F.col("valid"))
     chosen = verdicts.select("file_name", "delivered_at")
     records = lines.where(is_record()).join(chosen, ["file_name", "delivered_at"], "left_semi")
     return records.withColumn("fields", split_csv_quoted("text"))
 
 
-def load_invoices(lines: DataFrame) -> DataFrame:
+def load_invoices(lines: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
     """Typed invoice rows from every accepted invoice file."""
-    recs = accepted_records(lines, "invoices")
+    recs = accepted_records(lines, "invoices", verdicts)
     f = F.col("fields")
     return recs.select(
         "file_name", "line_no",
@@ -127,9 +131,9 @@ def load_invoices(lines: DataFrame) -> DataFrame:
         empty_to_null(f[4]).alias("status"), empty_to_null(f[5]).cast("double").alias("value"))
 
 
-def load_tiers(lines: DataFrame) -> DataFrame:
+def load_tiers(lines: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
     """Typed tier rows from every accepted tier file; repeated counterparties stay."""
-    recs = accepted_records(lines, "tiers")
+    recs = accepted_records(lines, "tiers", verdicts)
     f = F.col("fields")
     return recs.select("file_name", "line_no", empty_to_null(f[0]).alias("counter_party"),
                        empty_to_null(f[1]).alias("tier"))
