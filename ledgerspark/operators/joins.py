@@ -22,10 +22,13 @@ from pyspark.sql import functions as F
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows per partition, so it stays
-    cheap on a big table, and past the cap the join falls back to a shuffle.
+    The check is a plain count: each task counts its rows and only the counts
+    are combined, so it costs one scan of the lookup and never gathers rows in
+    one place (a ``limit`` before the count would pull up to ``max_rows`` rows
+    from every partition into a single task).  Past the cap the join falls
+    back to a shuffle.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df
 

@@ -43,7 +43,7 @@ def rows_missing_from(a: DataFrame, b: DataFrame) -> DataFrame:
     are left out of the anti join's build side.
     """
     b = b.toDF(*a.columns)
-    b_clean = b.where(~F.coalesce(_has_nan(b), F.lit(False))).distinct()
+    b_clean = b.where(~F.coalesce(_has_nan(b), F.lit(False)))
     cond = reduce(lambda x, y: x & y, [a[c].eqNullSafe(b_clean[c]) for c in a.columns])
     return a.join(b_clean, cond, "left_anti")
 
@@ -219,3 +219,22 @@ SELECT legal_entity, counter_party, tier,
        CASE WHEN pn = 1 AND sn = 1 THEN sc - pc END AS accr_delta
 FROM j
 """
+
+REPORT_DIFF_BY_ENTITY_SQL = """
+WITH d AS (""" + REPORT_RECONCILIATION_SQL + """),
+v AS (SELECT side, legal_entity,
+             CASE WHEN sum_arap::VARCHAR ILIKE '%nan%' THEN NULL ELSE sum_arap END AS arap FROM d)
+SELECT legal_entity, count(*) FILTER (WHERE side = 'primary_only') AS primary_only,
+       count(*) FILTER (WHERE side = 'shadow_only') AS shadow_only,
+       coalesce(sum(arap) FILTER (WHERE side = 'primary_only'), 0)
+         - coalesce(sum(arap) FILTER (WHERE side = 'shadow_only'), 0) AS arap_gap
+FROM v GROUP BY legal_entity
+"""
+
+RECONCILIATION_SUMMARY_SQL = """
+WITH d AS (""" + REPORT_RECONCILIATION_SQL + """)
+SELECT (SELECT count(*) FROM report_runs WHERE run_id = 'primary') AS primary_rows,
+       (SELECT count(*) FROM report_runs WHERE run_id = 'shadow') AS shadow_rows,
+       (SELECT count(*) FROM d WHERE side = 'primary_only') AS primary_only,
+       (SELECT count(*) FROM d WHERE side = 'shadow_only') AS shadow_only
+"""
