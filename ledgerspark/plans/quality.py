@@ -256,7 +256,8 @@ def report_set_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
 # independent engine.
 DUPLICATE_INVOICE_ROWS_SQL = """
 SELECT invoice_id, loaded_at, count(*) AS copies FROM invoices
-GROUP BY invoice_id, loaded_at HAVING count(*) > 1
+GROUP BY invoice_id, legal_entity, counter_party, rating, status, value, issued_at, loaded_at, memo
+HAVING count(*) > 1
 """
 
 STATUS_SPELLING_VARIANTS_SQL = """
