@@ -157,3 +157,19 @@ def test_plan_preaggregates_before_join(spark, small_dir):
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     join_at = optimized.index("Join Inner")
     assert "Aggregate" in optimized[join_at:]
+
+
+def test_report_scan_reads_only_needed_columns(spark, small_dir):
+    df = report.invoice_subtotal_report(spark, small_dir)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<legal_entity:string,counter_party:string,rating:int,status:string,value:double>" in plan
+    assert "memo" not in plan and "issued_at" not in plan
+
+
+def test_status_filter_reaches_the_scan(spark, small_dir):
+    from ledgerspark.plans import invoice_views
+    df = invoice_views.arap_invoices(spark, small_dir)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(status), EqualTo(status,ARAP)]" in plan
