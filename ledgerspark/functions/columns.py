@@ -131,3 +131,18 @@ def trim_ws(c: ColumnOrName) -> Column:
 def is_blank(c: ColumnOrName) -> Column:
     """True for text that is empty or only Unicode white space."""
     return _col(c).rlike(r"(?U)^\s*$")
+
+
+def ts_literal(text: str, like) -> Column:
+    """A timestamp literal of the same type as a column (zoned or zone-less).
+
+    Comparing a zone-less column with a zoned literal would convert through
+    the session time zone; matching the type keeps the comparison exact.
+    ``like`` is the column's data type.
+    """
+    return F.lit(text).cast(like)
+
+
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Microseconds from ``start`` to ``end``, exact for zone-less timestamps in any session time zone."""
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))

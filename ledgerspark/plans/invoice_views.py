@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerspark.functions.columns import rating_bit, sum_where
+from ledgerspark.functions.columns import rating_bit, sum_where, ts_literal
 from ledgerspark.operators.aggregate import aggregate_by_key, group_max, group_sum, reduce_by_key
 from ledgerspark.operators.joins import join_inner_multikey, join_outer_suffixed
 from ledgerspark.operators.projection import (add_constant, conform_columns, fill_falsy, fill_null,
@@ -115,7 +115,7 @@ def merge_partials(*parts: DataFrame) -> DataFrame:
 def partial_aggregate_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures computed separately on two halves of the year, then merged exactly."""
     inv = tables.invoices(spark, data_dir)
-    cut = F.lit("2024-07-01 00:00:00").cast("timestamp")
+    cut = ts_literal("2024-07-01 00:00:00", inv.schema["issued_at"].dataType)
     first = _partial_measures(inv.where(F.col("issued_at") < cut))
     second = _partial_measures(inv.where(F.col("issued_at") >= cut))
     return merge_partials(first, second)

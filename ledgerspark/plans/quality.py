@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerspark.functions.columns import is_blank, nan_to_null, trim_ws
+from ledgerspark.functions.columns import is_blank, micros_between, nan_to_null, trim_ws, ts_literal
 from ledgerspark.plans.report import DIMENSIONS, invoice_subtotal_report_df, kept_base_groups, subtotal_report
 from ledgerspark.session import work_dir
 from ledgerspark.sources.snapshot import SnapshotTable
@@ -106,11 +106,11 @@ def status_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_invoice_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per issue month: rows, rows late by over 3 days, rows loaded after month close."""
     inv = tables.invoices(spark, data_dir)
-    loaded, issued = F.col("loaded_at").cast("timestamp"), F.col("issued_at").cast("timestamp")
-    delay = F.unix_micros(loaded) - F.unix_micros(issued)
+    loaded, issued = F.col("loaded_at"), F.col("issued_at")
+    delay = micros_between(issued, loaded)
     day = 86_400_000_000
     close = F.timestamp_add("DAY", F.lit(5),
-                            F.add_months(F.trunc(issued, "month"), 1).cast("timestamp"))
+                            F.add_months(F.trunc(issued, "month"), 1).cast(inv.schema["issued_at"].dataType))
     return (inv.groupBy(F.date_format("issued_at", "yyyy-MM").alias("month"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count(F.when(delay > 3 * day, 1)).alias("late_rows"),
@@ -184,7 +184,7 @@ def report_from_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame
 
 def report_as_of(invoices: DataFrame, tiers: DataFrame, cutoff: str) -> DataFrame:
     """The report from rows loaded strictly before ``cutoff`` (UTC)."""
-    early = invoices.where(F.col("loaded_at") < F.lit(cutoff).cast("timestamp"))
+    early = invoices.where(F.col("loaded_at") < ts_literal(cutoff, invoices.schema["loaded_at"].dataType))
     return invoice_subtotal_report_df(early, tiers, short_names=True)
 
 

@@ -49,3 +49,17 @@ def test_conflicting_versions_flags(spark, odd_dir):
         assert rows[k].value_changed == differs(first["value"], last["value"])
         assert rows[k].status_changed == differs(first["status"], last["status"])
         assert rows[k].rating_changed == differs(first["rating"], last["rating"])
+
+
+def test_time_arithmetic_ignores_session_time_zone(spark, odd_dir):
+    """Zone-less timestamps give the same answers whatever the session time zone is."""
+    from ledgerspark.plans import invoice_views
+
+    jobs = [quality.late_invoice_audit, quality.report_as_of_load_cutoff, invoice_views.partial_aggregate_merge]
+    utc = [sorted(tuple(r) for r in job(spark, odd_dir).collect()) for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        shifted = [sorted(tuple(r) for r in job(spark, odd_dir).collect()) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == utc
