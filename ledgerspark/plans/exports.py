@@ -25,7 +25,7 @@ REPORT_READ_SCHEMA = T.StructType([
     T.StructField("sum_accr", T.DoubleType()),
 ])
 
-# The reference CSV layout of an invoice file.
+# The six-column CSV layout of a delivered invoice file.
 INVOICE_CSV_SCHEMA = T.StructType([
     T.StructField("invoice_id", T.StringType()),
     T.StructField("legal_entity", T.StringType()),
