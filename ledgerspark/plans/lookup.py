@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.columns import nan_to_null, trim_ws
 from ledgerspark.operators.joins import outer_merge_lookup, skew_aware_lookup_join
+from ledgerspark.plans.report import invoice_subtotal_report_df
 from ledgerspark.session import work_dir
 from ledgerspark.sources import tables
 
@@ -112,6 +113,16 @@ def tier_lookup_cleanup(spark: SparkSession, data_dir: str, out_path: str | None
     return spark.read.parquet(path)
 
 
+def report_with_clean_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subtotal report against the cleaned lookup: trimmed tiers, one per counterparty.
+
+    Counterparties whose tier is ambiguous are left out instead of counting
+    once per tier row, and a tier written ' 3' joins tier '3'.
+    """
+    clean = clean_tier_lookup(tables.tiers(spark, data_dir)).where(~F.col("ambiguous")).select("counter_party", "tier")
+    return invoice_subtotal_report_df(tables.invoices(spark, data_dir), clean, short_names=True)
+
+
 def _tier_multiplicity_all(trs: DataFrame) -> DataFrame:
     """(counter_party, tier, m) with null tiers kept as their own value."""
     return trs.groupBy("counter_party", "tier").agg(F.count(F.lit(1)).alias("m"))
@@ -224,3 +235,23 @@ SELECT counter_party, CASE WHEN len(candidates) = 1 THEN candidates[1] END AS ti
        len(candidates) > 1 AS ambiguous, candidates
 FROM c
 """
+
+REPORT_WITH_CLEAN_TIERS_SQL = """
+WITH t AS (SELECT counter_party, regexp_replace(tier, '^\\s+|\\s+$', '', 'g') AS tier FROM tiers),
+c AS (SELECT counter_party, min(tier) AS tier FROM t WHERE tier IS NOT NULL AND tier <> ''
+      GROUP BY counter_party HAVING count(DISTINCT tier) = 1),
+base AS (
+  SELECT i.legal_entity, i.counter_party, c.tier, max(i.rating) AS rating,
+         coalesce(sum(CASE WHEN isnan(i.value) THEN NULL ELSE i.value END) FILTER (WHERE i.status = 'ARAP'), 0) AS arap,
+         coalesce(sum(CASE WHEN isnan(i.value) THEN NULL ELSE i.value END) FILTER (WHERE i.status = 'ACCR'), 0) AS accr
+  FROM invoices i JOIN c ON i.counter_party = c.counter_party
+  WHERE i.legal_entity IS NOT NULL
+  GROUP BY 1, 2, 3
+  HAVING count(*) FILTER (WHERE i.status IN ('ARAP', 'ACCR')) > 0)
+SELECT CASE WHEN grouping(legal_entity) = 1 THEN 'Total' ELSE legal_entity END AS legal_entity,
+       CASE WHEN grouping(counter_party) = 1 THEN 'Total' ELSE counter_party END AS counter_party,
+       CASE WHEN grouping(tier) = 1 THEN 'Total' ELSE tier END AS tier,
+       max(rating) AS max_rating, CAST(sum(arap) AS DOUBLE) AS sum_arap, CAST(sum(accr) AS DOUBLE) AS sum_accr
+FROM base GROUP BY CUBE (legal_entity, counter_party, tier)
+HAVING grouping(legal_entity, counter_party, tier) < 7
+"""
