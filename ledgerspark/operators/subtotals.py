@@ -27,15 +27,22 @@ def nonempty_subsets(dims: list[str]) -> list[list[str]]:
 
 
 def subtotal_sets(df: DataFrame, dims: list[str], aggs: list[Column],
-                  fixed: list[str] | None = None, gid_name: str = "__grouping_id") -> DataFrame:
-    """Aggregate over every non-empty subset of ``dims``.
+                  fixed: list[str] | None = None, gid_name: str = "__grouping_id",
+                  sets: list[list[str]] | None = None) -> DataFrame:
+    """Aggregate over every non-empty subset of ``dims``, or over the given ``sets``.
 
-    ``fixed`` dimensions are part of every set and are never rolled up (for
-    example a reporting month).  The result carries the raw grouping id in
-    ``gid_name``: bit ``2^(n-1-i)`` is set when ``dims[i]`` is rolled up.
+    Each input row is expanded once per set, so for many dimensions pass only
+    the sets a report needs.  ``fixed`` dimensions are part of every set and
+    are never rolled up (for example a reporting month).  The result carries
+    the raw grouping id in ``gid_name``: bit ``2^(n-1-i)`` is set when
+    ``dims[i]`` is rolled up.
     """
     fixed = list(fixed or [])
-    sets = [fixed + s for s in nonempty_subsets(dims)]
+    chosen = nonempty_subsets(dims) if sets is None else [list(s) for s in sets]
+    unknown = {d for s in chosen for d in s} - set(dims)
+    if unknown:
+        raise ValueError(f"grouping sets name unknown dimensions: {sorted(unknown)}")
+    sets = [fixed + s for s in chosen]
     all_cols = fixed + list(dims)
     # grouping_id() must name every grouping column; fixed ones are never
     # rolled up, so their (higher) bits stay 0 and the id covers ``dims`` only.

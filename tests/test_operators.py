@@ -137,6 +137,14 @@ def test_subtotals_cover_every_nonempty_subset(spark):
                            ("y", "Total", 2.0), ("Total", "p", 3.0), ("Total", "q", 4.0)])
 
 
+def test_explicit_grouping_sets(spark):
+    df = spark.createDataFrame([("x", "p", 1.0), ("y", "p", 2.0)], "a string, b string, v double")
+    out = subtotal_labels(subtotal_sets(df, ["a", "b"], [F.sum("v").alias("v")], sets=[["a"]]), ["a", "b"])
+    assert_same_rows([tuple(r) for r in out.collect()], [("x", "Total", 1.0), ("y", "Total", 2.0)])
+    with pytest.raises(ValueError):
+        subtotal_sets(df, ["a", "b"], [F.sum("v")], sets=[["c"]])
+
+
 def test_split_and_format(spark):
     # Made-up CSV lines exercising quotes, empty fields and trailing commas.
     lines = ['a,"b,c",d', "", "x,", '"q"r,s', ' "sp" ,t', '"",z']
