@@ -62,8 +62,13 @@ def subtotal_labels(df: DataFrame, dims: list[str], gid_name: str = "__grouping_
     for i, d in enumerate(dims):
         bit = 1 << (n - 1 - i)
         labelled[d] = F.when((gid.bitwiseAND(F.lit(bit))) != 0, F.lit(label)).otherwise(F.col(d).cast("string"))
-    out = df.withColumns(labelled)
-    if keep_gid:
-        out = out.withColumnRenamed(gid_name, keep_gid)
-        return out.withColumn(keep_gid, F.col(keep_gid).cast("int"))
-    return out.drop(gid_name)
+    cols = []
+    for c in df.columns:
+        if c in labelled:
+            cols.append(labelled[c].alias(c))
+        elif c == gid_name:
+            if keep_gid:
+                cols.append(gid.cast("int").alias(keep_gid))
+        else:
+            cols.append(F.col(c))
+    return df.select(*cols)

@@ -89,14 +89,13 @@ def join_partials_to_tiers(partial: DataFrame, tiers: DataFrame, dims: list[str]
     """Base groups from invoice-side partials and the tier lookup (see :func:`base_measures`)."""
     joined = partial.join(tier_multiplicity(tiers), "counter_party")
     m = F.col("m")
-    scaled = joined.select(
-        *[F.col(d) for d in list(invoice_dims) + ["counter_party", "tier"]],
-        (F.col("arap") * m).alias("value_arap"), (F.col("accr") * m).alias("value_accr"),
-        F.col("max_rating"), (F.col("listed_rows") * m).alias("listed_rows"),
-        (F.col("rows") * m).alias("rows"))
+    measures = [F.col("max_rating"), (F.col("arap") * m).alias("value_arap"),
+                (F.col("accr") * m).alias("value_accr"), (F.col("listed_rows") * m).alias("listed_rows"),
+                (F.col("rows") * m).alias("rows")]
     if "counter_party" in dims:
         # (invoice-side dims, counter_party, tier) is already unique after the join.
-        return scaled.select(*dims, "max_rating", "value_arap", "value_accr", "listed_rows", "rows")
+        return joined.select(*dims, *measures)
+    scaled = joined.select(*[F.col(d) for d in list(invoice_dims) + ["counter_party", "tier"]], *measures)
     return (scaled.groupBy(*dims)
             .agg(F.max("max_rating").alias("max_rating"), F.sum("value_arap").alias("value_arap"),
                  F.sum("value_accr").alias("value_accr"), F.sum("listed_rows").alias("listed_rows"),
@@ -124,19 +123,20 @@ def base_measures(invoices: DataFrame, tiers: DataFrame, dims: list[str] | None
 def report_from_partials(partials: DataFrame, tiers: DataFrame) -> DataFrame:
     """The report (short measure names) from (legal_entity, counter_party) partials."""
     base = join_partials_to_tiers(partials, tiers, DIMENSIONS, ["legal_entity"])
-    kept = (base.where(F.col("listed_rows") > 0)
-            .withColumn("value_arap", F.coalesce("value_arap", F.lit(0.0)))
-            .withColumn("value_accr", F.coalesce("value_accr", F.lit(0.0))))
-    return subtotal_report(kept, DIMENSIONS)
+    return subtotal_report(_keep_listed(base, DIMENSIONS), DIMENSIONS)
+
+
+def _keep_listed(base: DataFrame, dims: list[str]) -> DataFrame:
+    """Base groups with an ARAP or ACCR row, their sums zero-filled (one filter and one projection)."""
+    return base.where(F.col("listed_rows") > 0).select(
+        *dims, "max_rating", F.coalesce("value_arap", F.lit(0.0)).alias("value_arap"),
+        F.coalesce("value_accr", F.lit(0.0)).alias("value_accr"), "listed_rows", "rows")
 
 
 def kept_base_groups(invoices: DataFrame, tiers: DataFrame, dims: list[str] | None = None,
                      derived: dict[str, Column] | None = None) -> DataFrame:
     """Base groups with at least one ARAP or ACCR row, sums zero-filled."""
-    base = base_measures(invoices, tiers, dims, derived)
-    return (base.where(F.col("listed_rows") > 0)
-            .withColumn("value_arap", F.coalesce("value_arap", F.lit(0.0)))
-            .withColumn("value_accr", F.coalesce("value_accr", F.lit(0.0))))
+    return _keep_listed(base_measures(invoices, tiers, dims, derived), list(dims or DIMENSIONS))
 
 
 def subtotal_report(kept: DataFrame, dims: list[str], fixed: list[str] | None = None,
