@@ -63,3 +63,22 @@ def test_time_arithmetic_ignores_session_time_zone(spark, odd_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert shifted == utc
+
+
+def test_totals_check_fails_the_job_when_sets_disagree(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    # Made-up report rows whose per-entity subtotal does not add up to the base rows.
+    rows = [("L1", "C1", "1", 0, 3, 10.0, 0.0), ("L1", "C1", "Total", 1, 3, 10.0, 0.0),
+            ("L1", "Total", "1", 2, 3, 10.0, 0.0), ("L1", "Total", "Total", 3, 3, 99.0, 0.0),
+            ("Total", "C1", "1", 4, 3, 10.0, 0.0), ("Total", "C1", "Total", 5, 3, 10.0, 0.0),
+            ("Total", "Total", "1", 6, 3, 10.0, 0.0)]
+    df = spark.createDataFrame(rows, "legal_entity string, counter_party string, tier string, grouping_id int, "
+                                     "max_rating int, sum_arap double, sum_accr double")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        quality.report_set_totals(df, ["legal_entity", "counter_party", "tier"]).collect()
+    fine = df.withColumn("sum_arap", df.sum_arap * 0 + 10.0)
+    assert all(r.consistent for r in quality.report_set_totals(fine, ["legal_entity", "counter_party", "tier"])
+               .collect())
