@@ -233,3 +233,11 @@ def test_skew_aware_left_join_keeps_unmatched_once(spark):
     for kwargs in ({}, {"broadcast_rows": 1, "hot_share": 0.3, "salt_buckets": 5}):
         got = skew_aware_lookup_join(facts, lookup, ["k1", "k2"], how="left", **kwargs)
         assert_same_rows([tuple(r) for r in got.collect()], want)
+
+
+def test_aggregate_without_keys_on_empty_input_gives_one_null_row(spark):
+    empty = spark.createDataFrame([], "a bigint, b bigint")
+    rows = aggregate_by_key(empty, [], {"b": "sum"}).collect()
+    assert [tuple(r) for r in rows] == [(None,)]
+    assert reduce_by_key(spark.createDataFrame([("k", None)], "k string, v bigint"), ["k"],
+                         {"v": operator.add}).collect()[0]["v"] is None
