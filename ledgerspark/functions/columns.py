@@ -48,9 +48,12 @@ def _regex_literal(sep: str) -> str:
     return "".join("\\" + ch if ch in r".^$|?*+()[]{}\\" else ch for ch in sep)
 
 
-# One CSV field: either wholly enclosed in double quotes (and then followed by a
-# comma or the end of the line), or any run of non-comma characters.
-_QUOTED_FIELD = r'(?:^|,)("[^"]*"(?=,|$)|[^,]*)'
+# One CSV field after its separator: either wholly enclosed in double quotes
+# (and then followed by a comma or the end of the line), or any run of
+# non-comma characters.  The line is prefixed with a comma so every field
+# match consumes its separator and no match is empty; an empty first match
+# would make the regex engine step over the next comma.
+_QUOTED_FIELD = r',("[^"]*"(?=,|$)|[^,]*)'
 
 
 def split_csv_quoted(line: ColumnOrName) -> Column:
@@ -59,7 +62,7 @@ def split_csv_quoted(line: ColumnOrName) -> Column:
     Enclosing quotes are removed; everything else, white space included, is
     kept exactly.  An empty line is one empty field.
     """
-    fields = F.regexp_extract_all(_col(line), F.lit(_QUOTED_FIELD), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(_QUOTED_FIELD), 1)
     return F.transform(fields, lambda f: F.regexp_replace(f, r'^"([^"]*)"$', "$1"))
 
 

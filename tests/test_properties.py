@@ -51,3 +51,18 @@ def test_a_table_has_no_diff_against_itself_except_nan_rows(spark, inv_rows):
     listed = reconcile.table_diff(inv, inv).collect()
     nan_rows = sum(1 for r in inv_rows if r[5] is not None and math.isnan(r[5]))
     assert len(listed) == 2 * nan_rows
+
+
+@SETTINGS
+@given(st.lists(st.text(alphabet=[",", '"', " ", "a", "b", "1", "é"], max_size=12), min_size=1, max_size=30))
+def test_quoted_split_matches_plain_parser(spark, texts):
+    from ledgerspark.functions.columns import split_csv_quoted, split_delimited
+
+    from .test_feed_bruteforce import split_quoted
+
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    rows = df.select("text", split_csv_quoted("text").alias("q"), split_delimited("text", strip_newline=False)
+                     .alias("p")).collect()
+    for r in rows:
+        assert r.q == split_quoted(r.text), r.text
+        assert r.p == r.text.split(","), r.text
