@@ -66,3 +66,17 @@ def test_quoted_split_matches_plain_parser(spark, texts):
     for r in rows:
         assert r.q == split_quoted(r.text), r.text
         assert r.p == r.text.split(","), r.text
+
+
+@SETTINGS
+@given(st.lists(st.text(alphabet=["0", "1", "9", "+", "-", ".", "e", "E", " ", "x"], min_size=1, max_size=10),
+                min_size=1, max_size=40))
+def test_number_checks_match_plain_rules(spark, texts):
+    from ledgerspark.functions.columns import is_int_text, is_number_text
+
+    from .test_feed_bruteforce import is_int, is_number
+
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        "t", is_int_text("t").alias("i"), is_int_text("t", 64).alias("b"), is_number_text("t").alias("n")).collect()
+    for r in rows:
+        assert (r.i, r.b, r.n) == (is_int(r.t), is_int(r.t, 64), is_number(r.t)), r.t
