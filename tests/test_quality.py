@@ -82,3 +82,25 @@ def test_totals_check_fails_the_job_when_sets_disagree(spark):
     fine = df.withColumn("sum_arap", df.sum_arap * 0 + 10.0)
     assert all(r.consistent for r in quality.report_set_totals(fine, ["legal_entity", "counter_party", "tier"])
                .collect())
+
+
+def test_report_lines_parse_back(spark, odd_dir):
+    from ledgerspark.plans import reconcile
+
+    runs = pq.read_table(f"{odd_dir}/report_runs.parquet").to_pylist()
+    lines = [(r.run_id, r.line) for r in reconcile.report_csv_lines(spark, odd_dir).collect()]
+    assert len(lines) == len(runs)
+
+    def parsed(line):
+        f = line.split(",")
+        assert len(f) == 6
+        num = [None if x == "" else float(x) for x in f[4:]]
+        return (f[0], f[1], f[2], None if f[3] == "" else int(f[3]), *num)
+
+    def key(row):
+        return tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in row)
+
+    want = sorted((key((r["run_id"], r["legal_entity"], r["counter_party"], r["tier"], r["max_rating"],
+                        r["sum_arap"], r["sum_accr"])) for r in runs), key=repr)
+    got = sorted((key((run,) + parsed(line)) for run, line in lines), key=repr)
+    assert got == want
