@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.columns import nan_to_null
+from ledgerspark.operators.joins import skew_aware_lookup_join
 from ledgerspark.sources import tables
 
 SAMPLE_FRACTION = 0.01
@@ -33,7 +34,7 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
     inv = (tables.invoices(spark, data_dir).select("counter_party", nan_to_null("value").alias("value"))
            .where(F.col("value").isNotNull()))
     trs = tables.tiers(spark, data_dir).where(F.col("tier").isNotNull())
-    joined = inv.join(trs, "counter_party")
+    joined = skew_aware_lookup_join(inv, trs, "counter_party")
     q = F.percentile_approx("value", [0.5, 0.9, 0.99], accuracy)
     return (joined.groupBy("tier").agg(F.count(F.lit(1)).alias("values"), q.alias("q"))
             .select("tier", "values", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
