@@ -1,7 +1,7 @@
 """Equi-joins.
 
-Null keys match each other by default (``eqNullSafe``), as they do in the
-row-dictionary joins this library replaces; pass ``null_safe=False`` for SQL
+Null keys match each other by default (``eqNullSafe``), so rows keyed by a
+missing value pair up like any other key; pass ``null_safe=False`` for SQL
 equality.  Duplicate keys multiply rows on both sides.
 
 Join strategy is left to Spark with adaptive execution on: a side is
@@ -65,8 +65,9 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str | list[str],
 def heavy_keys(df: DataFrame, key: str, share: float) -> list:
     """Key values holding at least ``share`` of all rows (at most ``1/share`` of them).
 
-    Counts per key are combined map-side, so this costs one light aggregation
-    however skewed the keys are; the returned list is bounded by ``1/share``.
+    A row count and a per-key count whose partial sums are combined map-side,
+    so the cost does not depend on how skewed the keys are; the returned list
+    is bounded by ``1/share``.
     """
     total = df.count()
     if total == 0:
@@ -98,9 +99,8 @@ def skew_aware_lookup_join(facts: DataFrame, lookup: DataFrame, key: str | list[
     lk = lookup.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *others)
     small = bounded_broadcast(lk, broadcast_rows)
 
-    def condition(left: DataFrame, right: DataFrame, extra: list[str] = ()) -> Column:
+    def condition(left: DataFrame, right: DataFrame) -> Column:
         parts = [left[k].eqNullSafe(right[f"__r_{k}"]) if null_safe else left[k] == right[f"__r_{k}"] for k in keys]
-        parts += [left[c] == right[c] for c in extra]
         return reduce(lambda a, b: a & b, parts)
 
     if small is not lk:
@@ -112,7 +112,7 @@ def skew_aware_lookup_join(facts: DataFrame, lookup: DataFrame, key: str | list[
     salted_facts = facts.withColumn("__salt", F.when(is_hot, salt).otherwise(F.lit(0)))
     lookup_hot = F.xxhash64(*[F.col(f"__r_{k}") for k in keys]).isin(hot) if hot else F.lit(False)
     buckets = F.when(lookup_hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_lookup = lk.withColumn("__salt", F.explode(buckets)).withColumnRenamed("__salt", "__r_salt")
+    salted_lookup = lk.withColumn("__r_salt", F.explode(buckets))
     cond = condition(salted_facts, salted_lookup) & (salted_facts["__salt"] == salted_lookup["__r_salt"])
     return salted_facts.join(salted_lookup, cond, how).select(*facts.columns, *others)
 
@@ -137,11 +137,11 @@ def join_outer_suffixed(a: DataFrame, b: DataFrame, keys: list[str],
 def outer_merge_lookup(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Full outer merge of a large fact table with a lookup on one key, null matching null.
 
-    Planned as a skew-aware left join (broadcast lookup, or heavy keys salted)
-    plus the lookup rows whose key occurs in
-    no fact row.  The second part anti-joins the lookup with the facts'
-    distinct keys, which are aggregated map-side first; a plain full outer
-    join would put every row of a hot key into one task.
+    Planned as a skew-aware left join (broadcast lookup, or heavy keys
+    salted) plus the lookup rows whose key occurs in no fact row.  The second
+    part anti-joins the lookup with the facts' distinct keys, which are
+    aggregated map-side first; a plain full outer join would put every row of
+    a hot key into one task.
     """
     matched = skew_aware_lookup_join(facts, lookup, key, null_safe=True, how="left")
     fact_keys = facts.select(key).distinct()
