@@ -72,6 +72,12 @@ def feed_tier_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return load_feed(spark, tables.feed_lines(spark, data_dir), "tiers", out)
 
 
+def feed_rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered files that do not load (earliest delivery per name), with where and why they first fail."""
+    return feed.rejected_files(tables.feed_lines(spark, data_dir)).select(
+        "file_name", "file_kind", F.col("first_bad_line").cast("int"), "reason")
+
+
 def feed_line_quarantine(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Every malformed record with its reason, written to a quarantine table."""
     out = out_path or work_dir(spark, "feed_quarantine")

@@ -143,3 +143,11 @@ def test_inferred_types_match_python_rules(spark, lines_dir):
     got = {(r.file_kind, r.position): (r.column_name, r.inferred_type)
            for r in feeds.feed_inferred_types(spark, lines_dir).collect()}
     assert got == want
+
+
+def test_rejected_files_match_python_rules(spark, lines_dir):
+    want = {name: (v[0], v[1], v[2]) for name, v in
+            ((name, verdict(lines)) for name, lines in files_of(lines_dir).items()) if v[1] is not None}
+    got = {r.file_name: (r.file_kind, r.first_bad_line, r.reason)
+           for r in feeds.feed_rejected_files(spark, lines_dir).collect()}
+    assert got == want
