@@ -22,11 +22,6 @@ def nan_to_null(c: ColumnOrName) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
 
-def zero_sum(c: ColumnOrName) -> Column:
-    """Sum skipping null and NaN; 0 when nothing is left."""
-    return F.coalesce(F.sum(nan_to_null(c)), F.lit(0.0))
-
-
 def sum_where(value: ColumnOrName, predicate: Column) -> Column:
     """Sum of ``value`` over rows where ``predicate`` holds, skipping null and NaN; 0 if none."""
     return F.coalesce(F.sum(F.when(predicate, nan_to_null(value))), F.lit(0.0))

@@ -7,12 +7,14 @@ ARAP/ACCR sums and their joins, custom reductions, and top-k per entity.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerspark.functions.columns import rating_bit, sum_where, ts_literal
+from ledgerspark.functions.columns import pairwise_add, pairwise_max, rating_bit, sum_where, ts_literal
 from ledgerspark.operators.aggregate import aggregate_by_key, group_max, group_sum, reduce_by_key
 from ledgerspark.operators.joins import join_inner_multikey, join_outer_suffixed
 from ledgerspark.operators.projection import (add_constant, conform_columns, fill_falsy, fill_null,
@@ -102,14 +104,26 @@ def _partial_measures(inv: DataFrame) -> DataFrame:
                  F.max("rating").alias("max_rating")))
 
 
+def merge_two_partials(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Merge two partial (arap, accr, max_rating) tables key by key.
+
+    Sums add and the larger maximum wins; a key present in one table only
+    keeps its values.  Each table has one row per key, so a full outer join on
+    the key pairs the partials without a second aggregation.
+    """
+    keys = ["legal_entity", "counter_party"]
+    joined = a.alias("a").join(b.alias("b"), keys, "full")
+
+    def added(c: str):
+        return F.coalesce(pairwise_add(f"a.{c}", f"b.{c}"), F.col(f"a.{c}"), F.col(f"b.{c}")).alias(c)
+
+    return joined.select(*keys, added("arap"), added("accr"),
+                         pairwise_max("a.max_rating", "b.max_rating").alias("max_rating"))
+
+
 def merge_partials(*parts: DataFrame) -> DataFrame:
-    """Merge partial (arap, accr, max_rating) tables per key: sums add, maxima take the larger."""
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    return (stacked.groupBy("legal_entity", "counter_party")
-            .agg(F.sum("arap").alias("arap"), F.sum("accr").alias("accr"),
-                 F.max("max_rating").alias("max_rating")))
+    """Merge any number of partial tables, two at a time."""
+    return reduce(merge_two_partials, parts)
 
 
 def partial_aggregate_merge(spark: SparkSession, data_dir: str) -> DataFrame:

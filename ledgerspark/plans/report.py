@@ -38,7 +38,6 @@ from ledgerspark.operators.subtotals import subtotal_labels, subtotal_sets
 from ledgerspark.sources import tables
 
 DIMENSIONS = ["legal_entity", "counter_party", "tier"]
-LISTED_STATUSES = {"ARAP": "value_arap", "ACCR": "value_accr"}
 
 # Output column names of the report file, in order.
 REPORT_COLUMNS = ["legal_entity", "counter_party", "tier", "max(rating by counterparty)",

@@ -36,11 +36,6 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
     return spark.read.schema(schema).options(**opts).csv(path)
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw lines of text files, whatever mix of LF, CRLF and CR they use."""
-    return spark.read.text(path)
-
-
 # Writer options that keep text exact: leading and trailing white space,
 # embedded line breaks and quotes survive, null is written as an empty
 # unquoted field and the empty string as a quoted empty field ``""``.
