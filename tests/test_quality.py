@@ -104,3 +104,18 @@ def test_report_lines_parse_back(spark, odd_dir):
                         r["sum_arap"], r["sum_accr"])) for r in runs), key=repr)
     got = sorted((key((run,) + parsed(line)) for run, line in lines), key=repr)
     assert got == want
+
+
+def test_sorted_export_key_sequence_matches_sql(spark, odd_dir):
+    from ledgerspark.plans import reconcile
+
+    from .helpers import duck
+
+    got = sorted((r.position, r.legal_entity, r.counter_party, r.tier)
+                 for r in reconcile.report_sorted_export(spark, odd_dir).collect())
+    want = duck(odd_dir).execute("""
+        SELECT row_number() OVER (ORDER BY legal_entity NULLS LAST, counter_party NULLS LAST, tier NULLS LAST),
+               legal_entity, counter_party, tier
+        FROM report_runs WHERE run_id = 'primary'""").fetchall()
+    assert [g[1:] for g in got] == [tuple(w[1:]) for w in sorted(want)]
+    assert [g[0] for g in got] == list(range(1, len(want) + 1))
