@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from ledgerspark.functions.columns import is_blank, micros_between, nan_to_null, trim_ws, ts_literal
 from ledgerspark.plans.report import DIMENSIONS, invoice_subtotal_report_df, kept_base_groups, subtotal_report
 from ledgerspark.session import work_dir
-from ledgerspark.sources.snapshot import SnapshotTable
+from ledgerspark.streaming.state import BatchLog
 from ledgerspark.sources import tables
 
 YEAR_END_CUTOFF = "2025-01-06 00:00:00"
@@ -142,19 +142,26 @@ def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
 class CurrentInvoiceTable:
     """A table holding the current version of each invoice.
 
-    Each merge writes a complete new snapshot (see :class:`SnapshotTable`), so
-    a failed merge leaves the previous snapshot current and re-merging a batch
-    already merged yields the same rows.
+    Each merge appends only the batch's latest version per invoice to a batch
+    log (one committed folder per merge), so a merge costs its batch, not the
+    whole table; reading picks, per invoice, the logged version with the
+    greatest loaded_at.  A failed merge leaves no committed folder, and
+    re-merging a batch already merged leaves the current rows unchanged.
+    :meth:`compact` folds the log into one snapshot to keep reads short.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
-        self.table, self.schema = SnapshotTable(spark, path), schema
+        self.log, self.schema = BatchLog(spark, path, schema), schema
 
     def read(self) -> DataFrame:
-        return self.table.read(self.schema)
+        return latest_versions(self.log.read())
 
     def merge(self, batch: DataFrame) -> None:
-        self.table.write(merge_latest(self.read(), batch.select(*self.schema.names)))
+        done = self.log.committed_batches()
+        self.log.write((done[-1] + 1) if done else 0, latest_versions(batch.select(*self.schema.names)))
+
+    def compact(self) -> None:
+        self.log.compact(latest_versions)
 
 
 def invoice_current_upsert(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
@@ -167,6 +174,7 @@ def invoice_current_upsert(spark: SparkSession, data_dir: str, table_path: str |
     inv = tables.invoices(spark, data_dir)
     table = CurrentInvoiceTable(spark, table_path or work_dir(spark, "current_invoices"), inv.schema)
     table.merge(inv)
+    table.compact()
     return table.read()
 
 
