@@ -8,11 +8,10 @@ partitions are split, and small shuffle partitions are merged.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  The broadcast threshold applies to sizes that
 # adaptive execution has measured at run time, never to a guess.
@@ -71,8 +70,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting must name storage every executor can reach.  Only
-    a local session (tests, a laptop) falls back to a fresh private folder, and
-    the setting is then filled in so later calls agree.
+    a local session (tests, a laptop) falls back to a fresh private folder,
+    which the session then keeps as its checkpoint folder, so later calls agree.
     """
     root = (spark.conf.get("spark.checkpoint.dir", None)
             or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
@@ -84,7 +83,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at shared storage "
             "(for example an HDFS or object-store folder) before running this job")
     root = tempfile.mkdtemp(prefix="ledgerspark-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
@@ -98,9 +96,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the shared checkpoint folder for one job run."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    """A new, unique folder under the shared checkpoint folder for one job run.
+
+    Made through Spark's own file system layer, so a path without a scheme
+    lands on the cluster's default storage, not on this machine's disk.
+    """
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a folder of its own in the shared work area and read back.
+
+    Cuts the lineage with files that every executor can reach, so work after
+    this point survives the loss of the executors that computed it.
+    """
+    path = f"{work_dir(df.sparkSession, name)}/data"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
