@@ -201,8 +201,8 @@ def count_tokens(docs: DataFrame, vocabulary_path: str, limit: int = 1024, chunk
 
     result = "doc_id long, n_bytes long, n_tokens long"
     starts = F.sequence(F.lit(0), F.expr(f"(length(text) - 1) div {chunk_chars}"))
-    chunks = (docs.where(is_long)
-              .select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_bytes",
+    chunks = (docs.where(is_long).withColumn("row", F.monotonically_increasing_id())
+              .select("row", "doc_id", "n_bytes",
                       F.posexplode(F.transform(starts, lambda i: F.col("text").substr(
                           (i * chunk_chars + 1).cast("int"), F.lit(chunk_chars)))).alias("at", "chunk"))
               .repartition("row", "at"))
