@@ -118,3 +118,19 @@ def threads_of(conversations: DataFrame) -> DataFrame:
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "hash", "node")
     parents = slim.select("node", F.lag("node").over(order).alias("parent"))
     return rows.join(parents, "node").select(F.col("conv_id").alias("thread"), "node", "parent", "role", "text", F.lit(0.0).alias("score"))
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format every conversation as a chat, read the chats back, and return digests of what they say.
+
+    Columns: ``conv_id``, ``n_turns``, ``turns_sha256`` (role and text of every
+    turn, each followed by a line break), ``loss_chars`` and ``loss_sha256``
+    (the text under the loss mask), ``formatted_chars``.
+    """
+    written = stored(format_chats(threads_of(conversations)), "chats")
+    read = written.select("thread", "chat", read_turns(F.col("chat")).alias("turns"),
+                          read_loss_text(F.col("chat"), F.col("loss_spans")).alias("loss"))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    return read.select(
+        F.col("thread").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"), F.length("chat").cast("long").alias("formatted_chars"))

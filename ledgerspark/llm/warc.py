@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.joins import bounded_broadcast
-from ledgerspark.session import stored
+from ledgerspark.session import stored, work_dir
 
 CRLF = "\r\n"
 END = CRLF * 2  # ends a block of headers, and a record
@@ -186,3 +186,11 @@ def merge_index(captures: DataFrame) -> DataFrame:
 
     runs = stored(captures.sortWithinPartitions("archive", *order), "capture_runs")
     return runs.repartitionByRange(*order).mapInArrow(merge, INDEX)
+
+
+def archive_and_index(pages: DataFrame) -> DataFrame:
+    """Write ``pages`` to archives in the shared work area, read them back and return the merged index."""
+    spark = pages.sparkSession
+    path = f"{work_dir(spark, 'archives')}/warc"
+    archive_id = write_archives(pages, path)
+    return merge_index(read_captures(spark, path, archive_id))
