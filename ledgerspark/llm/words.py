@@ -6,15 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# Runs of letters, digits and everything outside ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-
-
-def lower_ascii(text: Column) -> Column:
-    """``text`` with A-Z in lower case and all else as it is; texts of ASCII only take the faster way."""
-    return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
+# Everything in ASCII but letters and digits stands between words.
+SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 
 
 def word_list(text: Column) -> Column:
-    """The words of a text in order; none for a null."""
-    return F.coalesce(F.regexp_extract_all(lower_ascii(text), F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
+    """The words of a text in order, with A-Z in lower case; none for a null.
+
+    Separators are turned into spaces and the text is cut at those, which takes
+    a fraction of the time that a pattern search needs.
+    """
+    spaced = F.translate(F.coalesce(text, F.lit("")), UPPER + SEPARATORS, LOWER + " " * len(SEPARATORS))
+    return F.array_remove(F.split(spaced, " "), "")
