@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 
 TRAINING_ROWS = 12_000  # most labelled texts that a model is fitted on
 LEARNED_WORDS = 500  # most words and stems taken from them
-STEM_LENGTHS = 4, 5, 6
+HINT_LIFT = 8  # how much more often toxic texts use a hint
+HINT_CHARS, MOST_HINTS = 2500, 8  # hints count by their number in so many characters, up to a most
+STEM_LENGTHS = 4, 5, 6, 7
 THRESHOLD = 0.3
 
 # Words of the grammar in English, German, French and Spanish.
@@ -59,6 +61,8 @@ PRIOR_TEXTS = 4
 
 
 def prior(pattern: Pattern) -> float:
+    if pattern.kind.startswith("hint"):
+        return 0.05
     if pattern.negated or pattern.reported:
         return 0.2
     return 0.9 if pattern.kind == "insult" or pattern.aimed else 0.1
@@ -102,10 +106,11 @@ class Grammar:
     def __init__(self, learned: list[str]):
         self.tags = {word: tag for tag, words in WORDS.items() for word in words.split()}
         self.stems = tuple(word[:-1] for word in learned if word.endswith("*"))
-        self.tags |= dict.fromkeys((word for word in learned if not word.endswith("*")), "insult")
+        self.hints = {word[:-1] for word in learned if word.endswith("?")}
+        self.tags |= dict.fromkeys((word for word in learned if word[-1] not in "*?"), "insult")
         self.automaton = ahocorasick.Automaton()
-        for word in (*(w for w, tag in self.tags.items() if tag in ("insult", "threat")), *self.stems):
-            self.automaton.add_word(word, (len(word), word in self.stems))
+        for word in (*(w for w, tag in self.tags.items() if tag in ("insult", "threat")), *self.stems, *self.hints):
+            self.automaton.add_word(word, (word, word in self.stems, word in self.hints))
         self.automaton.make_automaton()
 
     def tag(self, word: str) -> str:
@@ -113,11 +118,15 @@ class Grammar:
 
     def patterns(self, text: str) -> set[Pattern]:
         """The patterns that occur in ``text``; only clauses with an abusive word are read."""
-        text, found, read_to = text.lower(), set(), 0
-        for last, (size, is_stem) in self.automaton.iter(text):
-            first = last + 1 - size
+        text, found, read_to, hints = text.lower(), set(), 0, set()
+        for last, (word, is_stem, is_hint) in self.automaton.iter(text):
+            first = last + 1 - len(word)
+            if first and text[first - 1].isalnum():
+                continue
+            if is_hint:
+                hints.add(first)
             goes_on = text[last + 1:last + 2].isalnum() and not is_stem
-            if first < read_to or goes_on or first and text[first - 1].isalnum():
+            if first < read_to or goes_on or is_hint and self.tag(word) != "insult":
                 continue
             begins = max((text.rfind(mark, read_to, first) + 1 for mark in ".!?;:\n"), default=0)
             ends = CLAUSE_END.search(text, last)
@@ -127,6 +136,9 @@ class Grammar:
                 state, pattern = step(state, self.tag(word[0]))
                 if pattern:
                     found.add(pattern)
+        if len(hints) > 1:  # one alone is chance
+            density = min(len(hints) * HINT_CHARS // len(text), MOST_HINTS)
+            found.add(Pattern(f"hint{density}", False, False, False))
         return found
 
 
@@ -161,7 +173,9 @@ def learned_insults(sample: DataFrame, least_settings: int = 15) -> list[str]:
     A setting is the word before and the word after.  Counting settings, not
     texts, keeps the vocabulary of a text that was copied many times out.
     Beginnings that several such words share are returned too, marked with an
-    asterisk, so that other endings of the same word are known.
+    asterisk, so that other endings of the same word are known.  Beginnings
+    that toxic texts use much more often than others, though not alone, are
+    marked with a question mark: they are hints, which only count where they are frequent.
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
     settings = (sample.select("toxic", words.alias("w")).where(F.size("w") > 2)
@@ -172,9 +186,13 @@ def learned_insults(sample: DataFrame, least_settings: int = 15) -> list[str]:
     counts = settings.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).persist()
     stems = (counts.select("*", F.explode(F.array(*map(F.lit, STEM_LENGTHS))).alias("size")).where(F.length("word") > F.col("size"))
              .groupBy(F.concat(F.expr("left(word, size)"), F.lit("*")).alias("word"))
-             .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.count("*").alias("words")).where("words >= 3 and clean = 0"))
+             .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.count("*").alias("words")).where("words >= 3"))
+    total = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).first()
+    often = F.col("toxic") * (total.clean or 0) >= F.col("clean") * (total.toxic or 0) * HINT_LIFT
+    hints = stems.where("clean > 0").where(often & (F.col("toxic") >= 2 * least_settings)).withColumn("word", F.translate("word", "*", "?"))
     telling = (F.col("toxic") >= least_settings) & (F.col("clean") * 20 <= F.col("toxic"))
-    chosen = counts.unionByName(stems.drop("words")).where(telling).orderBy(F.desc("toxic"), "word").limit(LEARNED_WORDS).collect()
+    chosen = counts.unionByName(stems.where("clean = 0").drop("words")).where(telling).unionByName(hints.drop("words"))
+    chosen = chosen.orderBy(F.desc("toxic"), "word").limit(LEARNED_WORDS).collect()
     counts.unpersist()
     return [row.word for row in chosen]
 
