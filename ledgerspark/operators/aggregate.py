@@ -8,10 +8,9 @@ counterparty holding a third of all rows costs one row per task on the wire.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce as _reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -115,50 +114,45 @@ _UFUNC_BUILTIN = {
 }
 
 
-def _fold_series(values: pd.Series, reducer) -> object:
-    if isinstance(reducer, np.ufunc):
-        return reducer.reduce(values.to_numpy())
-    return _reduce(reducer, values.tolist())
+MOST_KEYS = 200_000  # keys that a task folds at once
+_NAN = float("nan")  # one object, so that NaN keys are equal in a dictionary as they are in Spark
 
 
-def _fold_batches(keys: list[str], columns: list[str], reducers: dict, dtypes: dict):
-    """A mapInPandas function folding each key's values across all batches it sees.
+def _fold_rows(n_keys: int, reducers: list[Callable], most_keys: int):
+    """A mapInArrow function that folds each key's values, as the Python values they are.
 
-    Memory grows with the number of distinct keys in the partition, never with
-    the size of a group.
+    When a new key finds ``most_keys`` others, their results so far are passed
+    on.  Before the shuffle those are partial results; after it the rows come
+    sorted by key, so all earlier keys are complete.
     """
     def run(batches):
-        acc: dict[tuple, dict[str, object]] = {}
-        for pdf in batches:
-            for column in columns:
-                part = pdf[keys + [column]].dropna(subset=[column])
-                if dtypes[column] is not None:
-                    part = part.astype({column: dtypes[column]})
-                for key, grp in part.groupby(keys, dropna=False, sort=False):
-                    key = key if isinstance(key, tuple) else (key,)
-                    folded = _fold_series(grp[column], reducers[column])
-                    slot = acc.setdefault(key, {})
-                    slot[column] = folded if column not in slot else reducers[column](slot[column], folded)
-            for key in pdf[keys].drop_duplicates().itertuples(index=False, name=None):
-                acc.setdefault(tuple(key), {})
-        rows = [list(k) + [slot.get(c) for c in columns] for k, slot in acc.items()]
-        frame = pd.DataFrame(rows, columns=keys + columns)
-        for column in columns:
-            if dtypes[column] is not None:
-                frame[column] = frame[column].astype("Int64" if dtypes[column] == "int64" else dtypes[column])
-        yield frame
+        folded: dict[tuple, list] = {}
+        schema = None
+
+        def results():
+            columns = zip(*(key + tuple(values) for key, values in folded.items()))
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+        for batch in batches:
+            schema = batch.schema
+            for row in zip(*(column.to_pylist() for column in batch.columns)):
+                key = tuple(_NAN if value != value else value for value in row[:n_keys])
+                if key not in folded:
+                    if len(folded) >= most_keys:
+                        yield results()
+                        folded.clear()
+                    folded[key] = list(row[n_keys:])
+                    continue
+                values = folded[key]
+                for i, value in enumerate(row[n_keys:]):
+                    if value is not None:
+                        values[i] = value if values[i] is None else reducers[i](values[i], value)
+        if folded:
+            yield results()
     return run
 
 
-def _numpy_dtype(dtype: T.DataType) -> str | None:
-    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        return "int64"
-    if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        return "float64"
-    return None
-
-
-def reduce_by_key(df: DataFrame, keys: list[str], reducers: dict[str, Callable]) -> DataFrame:
+def reduce_by_key(df: DataFrame, keys: list[str], reducers: dict[str, Callable], most_keys: int = MOST_KEYS) -> DataFrame:
     """Fold each group's values with a caller-supplied binary function.
 
     The function must be associative and commutative, since values arrive in
@@ -176,8 +170,6 @@ def reduce_by_key(df: DataFrame, keys: list[str], reducers: dict[str, Callable])
         return df.groupBy(*keys).agg(*[_UFUNC_BUILTIN[r](F.col(c)).alias(c) for c, r in reducers.items()])
     columns = list(reducers)
     narrow = df.select(*keys, *columns)
-    schema = T.StructType([narrow.schema[c] for c in keys + columns])
-    dtypes = {c: _numpy_dtype(narrow.schema[c].dataType) for c in columns}
-    fold = _fold_batches(keys, columns, reducers, dtypes)
-    partial = narrow.mapInPandas(fold, schema)
-    return partial.repartition(*keys).mapInPandas(fold, schema)
+    fold = _fold_rows(len(keys), list(reducers.values()), most_keys)
+    partial = narrow.mapInArrow(fold, narrow.schema)
+    return partial.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(fold, narrow.schema)

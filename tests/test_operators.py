@@ -241,3 +241,12 @@ def test_aggregate_without_keys_on_empty_input_gives_one_null_row(spark):
     assert [tuple(r) for r in rows] == [(None,)]
     assert reduce_by_key(spark.createDataFrame([("k", None)], "k string, v bigint"), ["k"],
                          {"v": operator.add}).collect()[0]["v"] is None
+
+
+def test_custom_reducer_keeps_integers_null_keys_and_more_keys_than_it_holds(spark):
+    rows = [(None, 2 ** 60), (None, 1), ("a", None), ("a", 2 ** 60 + 1), ("b", None)] + [(f"k{i % 40}", i) for i in range(200)]
+    df = spark.createDataFrame(rows, "k string, v long").repartition(3)
+    got = {r.k: r.v for r in reduce_by_key(df, ["k"], {"v": lambda a, b: a + b}, most_keys=4).collect()}
+    assert got == {None: 2 ** 60 + 1, "a": 2 ** 60 + 1, "b": None} | {f"k{i}": sum(range(i, 200, 40)) for i in range(40)}
+    numbers = spark.createDataFrame([(None, 1), (None, 2), (7, 3)], "k long, v long")
+    assert sorted((r.k or 0, r.v) for r in reduce_by_key(numbers, ["k"], {"v": lambda a, b: a * b}).collect()) == [(0, 2), (7, 3)]

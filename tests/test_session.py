@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 
 from ledgerspark.session import checkpoint_root, scale_settings, work_dir
 
@@ -22,3 +24,11 @@ def test_work_dirs_are_fresh_folders_under_the_checkpoint_root(spark):
     a, b = work_dir(spark, "job"), work_dir(spark, "job")
     assert a != b and a.startswith(root) and b.startswith(root)
     assert os.path.isdir(a.removeprefix("file:"))
+
+
+def test_writing_jobs_run_in_a_new_process_without_a_checkpoint_folder(small_dir, scratch):
+    code = ("import sys; from ledgerspark import build_session; from ledgerspark.plans import exports;"
+            "print('rows', exports.report_single_csv_export(build_session(master='local[2]', shuffle_partitions=2), sys.argv[1]).count())")
+    env = {k: v for k, v in os.environ.items() if k != "SPARK_CONF_DIR"} | {"SPARK_CONF_DIR": scratch, "PYTHONPATH": os.getcwd()}
+    done = subprocess.run([sys.executable, "-c", code, small_dir], env=env, capture_output=True, text=True, timeout=240)
+    assert "rows" in done.stdout, done.stderr[-2000:]
