@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from ledgerspark.functions.columns import is_blank, micros_between, nan_to_null, trim_ws, ts_literal
 from ledgerspark.plans.report import DIMENSIONS, invoice_subtotal_report_df, kept_base_groups, subtotal_report
-from ledgerspark.session import work_dir
+from ledgerspark.session import stored, work_dir
 from ledgerspark.streaming.state import BatchLog
 from ledgerspark.sources import tables
 
@@ -255,9 +255,13 @@ def report_set_totals(report_with_gid: DataFrame, dims: list[str], tolerance: fl
 
 
 def report_set_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate that every grouping set of the report carries the same totals."""
+    """Validate that every grouping set of the report carries the same totals.
+
+    The seven rows are written first, which evaluates the check, so the job
+    fails on unequal totals however its result is read afterwards.
+    """
     kept = kept_base_groups(tables.invoices(spark, data_dir), tables.tiers(spark, data_dir))
-    return report_set_totals(subtotal_report(kept, DIMENSIONS, grouping_id="grouping_id"), DIMENSIONS)
+    return stored(report_set_totals(subtotal_report(kept, DIMENSIONS, grouping_id="grouping_id"), DIMENSIONS), "set_totals")
 
 
 # SQL over views of the input tables, for checking these jobs against an

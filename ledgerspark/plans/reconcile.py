@@ -10,7 +10,6 @@ is brought to the driver.
 
 from __future__ import annotations
 
-import logging
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +22,6 @@ from ledgerspark.sources import tables
 from ledgerspark.sources.tables import REPORT_RUN_COLUMNS
 
 KEYS = ["legal_entity", "counter_party", "tier"]
-LOG = logging.getLogger("ledgerspark.reconcile")
 
 
 def _run(runs: DataFrame, run_id: str) -> DataFrame:
@@ -62,16 +60,16 @@ def run_counts(runs: DataFrame) -> dict[str, int]:
     return {r["run_id"]: r["rows"] for r in runs.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows")).collect()}
 
 
-def report_reconciliation(spark: SparkSession, data_dir: str, log_counts: bool = True) -> DataFrame:
+def report_reconciliation(spark: SparkSession, data_dir: str, show_counts: bool = True) -> DataFrame:
     """Rows of the primary and shadow runs that never occur in the other run.
 
-    Both runs' row counts are logged alongside (see :func:`reconciliation_summary`
+    Both runs' row counts are printed alongside (see :func:`reconciliation_summary`
     for them as a table).
     """
     runs = tables.report_runs(spark, data_dir)
-    if log_counts:
+    if show_counts:
         counts = run_counts(runs.where(F.col("run_id").isin("primary", "shadow")))
-        LOG.info("report runs: primary %d rows, shadow %d rows", counts.get("primary", 0), counts.get("shadow", 0))
+        print(f"report runs: primary {counts.get('primary', 0)} rows, shadow {counts.get('shadow', 0)} rows")
     return table_diff(_run(runs, "primary"), _run(runs, "shadow"))
 
 
@@ -91,7 +89,7 @@ def reconciliation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = tables.report_runs(spark, data_dir)
     counts = runs.agg(F.count(F.when(F.col("run_id") == "primary", 1)).alias("primary_rows"),
                       F.count(F.when(F.col("run_id") == "shadow", 1)).alias("shadow_rows"))
-    diff = report_reconciliation(spark, data_dir, log_counts=False).agg(
+    diff = report_reconciliation(spark, data_dir, show_counts=False).agg(
         F.count(F.when(F.col("side") == "primary_only", 1)).alias("primary_only"),
         F.count(F.when(F.col("side") == "shadow_only", 1)).alias("shadow_only"))
     # Both are one-row aggregates: stacking them and taking each column's
@@ -147,7 +145,7 @@ def report_keyed_reconciliation(spark: SparkSession, data_dir: str, tolerance: f
 
 def report_diff_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconciliation rows summarised per legal entity, with the ARAP gap."""
-    diff = report_reconciliation(spark, data_dir, log_counts=False)
+    diff = report_reconciliation(spark, data_dir, show_counts=False)
     side = F.col("side")
     arap = nan_to_null("sum_arap")
     return (diff.groupBy("legal_entity")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pyarrow.parquet as pq
+import pytest
 
 from ledgerspark.plans import quality
 
@@ -119,3 +120,16 @@ def test_sorted_export_key_sequence_matches_sql(spark, odd_dir):
         FROM report_runs WHERE run_id = 'primary'""").fetchall()
     assert [g[1:] for g in got] == [tuple(w[1:]) for w in sorted(want)]
     assert [g[0] for g in got] == list(range(1, len(want) + 1))
+
+
+def test_totals_check_fails_however_it_is_read(spark, small_dir, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from ledgerspark.plans import quality
+
+    assert quality.report_set_totals_check(spark, small_dir).count() == 7
+    right = quality.subtotal_report
+    monkeypatch.setattr(quality, "subtotal_report", lambda *a, **k: right(*a, **k).withColumn(
+        "sum_arap", F.when(F.col("tier") == "Total", F.col("sum_arap") + 1).otherwise(F.col("sum_arap"))))
+    with pytest.raises(Exception, match="grouping sets disagree"):
+        quality.report_set_totals_check(spark, small_dir).count()
