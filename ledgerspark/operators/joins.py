@@ -8,7 +8,7 @@ Join strategy is left to Spark with adaptive execution on: a side is
 broadcast only when its measured size is under the adaptive threshold, hot
 join partitions are split by the skew-join rule, and otherwise the join is a
 sort-merge join that spills.  :func:`bounded_broadcast` adds an explicit,
-checked broadcast for lookups whose row count has a known cap.
+broadcast for lookups whose rows and bytes have been counted.
 """
 
 from __future__ import annotations
@@ -17,20 +17,32 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+BROADCAST_BYTES = 256 * 1024 * 1024  # most data that a checked broadcast sends to every executor
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
-    The check is a plain count: each task counts its rows and only the counts
-    are combined, so it costs one scan of the lookup and never gathers rows in
-    one place (a ``limit`` before the count would pull up to ``max_rows`` rows
-    from every partition into a single task).  Past the cap the join falls
-    back to a shuffle.
+def _bytes_per_row(schema: T.StructType) -> Column:
+    """How much one row holds: 8 bytes per plain column, the length of text, binary and nested ones."""
+    plain, size = 0, F.lit(0).cast("long")
+    for field in schema.fields:
+        plain += 8
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            size += F.coalesce(F.octet_length(F.to_json(F.struct(field.name))), F.lit(0))
+    return size + F.lit(plain)
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows and ``max_bytes`` bytes.
+
+    Each task counts its own rows and bytes and only the counts are combined,
+    so the check costs one scan of the lookup and never gathers rows in one
+    place.  Past either bound the join falls back to a shuffle.
     """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    rows, size = df.agg(F.count(F.lit(1)), F.sum(_bytes_per_row(df.schema))).first()
+    return F.broadcast(df) if rows <= max_rows and (size or 0) <= max_bytes else df
 
 
 def _key_condition(left: DataFrame, right: DataFrame, left_keys: list[str],

@@ -83,7 +83,7 @@ def status_sums_outer_suffixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """ARAP sums paired with ACCR sums by full outer join; value columns suffixed _x and _y."""
     inv = tables.invoices(spark, data_dir)
     return join_outer_suffixed(_status_sum(inv, "ARAP"), _status_sum(inv, "ACCR"),
-                               ["legal_entity", "counter_party"])
+                               ["legal_entity", "counter_party"], null_safe=False)
 
 
 def groups_with_both_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def groups_with_both_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     inv = tables.invoices(spark, data_dir)
     arap = _status_sum(inv, "ARAP").withColumnRenamed("value", "arap")
     accr = _status_sum(inv, "ACCR").withColumnRenamed("value", "accr")
-    return join_inner_multikey(arap, accr, ["legal_entity", "counter_party"])
+    return join_inner_multikey(arap, accr, ["legal_entity", "counter_party"], null_safe=False)
 
 
 def _partial_measures(inv: DataFrame) -> DataFrame:

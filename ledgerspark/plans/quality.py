@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 from ledgerspark.functions.columns import is_blank, micros_between, nan_to_null, trim_ws, ts_literal
 from ledgerspark.plans.report import DIMENSIONS, invoice_subtotal_report_df, kept_base_groups, subtotal_report
 from ledgerspark.session import stored, work_dir
-from ledgerspark.streaming.state import BatchLog
 from ledgerspark.sources import tables
 
 YEAR_END_CUTOFF = "2025-01-06 00:00:00"
@@ -121,60 +120,55 @@ def late_invoice_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_versions(inv: DataFrame) -> DataFrame:
     """One row per invoice_id: its version with the greatest loaded_at.
 
-    A max over a struct led by loaded_at is a plain aggregate, combined
-    map-side, so no per-invoice window sort is needed.
+    Rows are shuffled by invoice first: an aggregate that carries text sorts its
+    input, and this way it does so once and not on both sides of the shuffle.
     """
     cols = [c for c in inv.columns if c not in ("invoice_id", "loaded_at")]
-    latest = inv.groupBy("invoice_id").agg(F.max(F.struct("loaded_at", *cols)).alias("v"))
+    latest = inv.repartition("invoice_id").groupBy("invoice_id").agg(F.max(F.struct("loaded_at", *cols)).alias("v"))
     return latest.select("invoice_id", *[F.col(f"v.{c}").alias(c) for c in inv.columns if c != "invoice_id"]) \
         .select(*inv.columns)
 
 
-def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch of invoice versions into a current table: the later loaded_at wins.
+class CurrentInvoiceTable:
+    """A table with the current version of each invoice, merged one load day at a time.
 
-    Merging is idempotent (re-merging a batch changes nothing) and order-free,
-    so merging day batches one by one equals merging them all at once.
+    A batch holds all rows of one or more load days (UTC).  Merging writes, per
+    day, each invoice's latest version to that day's folder and touches no other
+    day, so a merge costs its batch, not the whole table; reading picks, per
+    invoice, the stored version with the greatest loaded_at.  Merging a day
+    again replaces its folder with the same rows.
     """
-    return latest_versions(current.unionByName(batch))
 
+    DAY = "load_day"
 
-class CurrentInvoiceTable:
-    """A table holding the current version of each invoice.
-
-    Each merge appends only the batch's latest version per invoice to a batch
-    log (one committed folder per merge), so a merge costs its batch, not the
-    whole table; reading picks, per invoice, the logged version with the
-    greatest loaded_at.  A failed merge leaves no committed folder, and
-    re-merging a batch already merged leaves the current rows unchanged.
-    :meth:`compact` folds the log into one snapshot to keep reads short.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
-        self.log, self.schema = BatchLog(spark, path, schema), schema
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, files_per_day: int = 8):
+        self.spark, self.path, self.schema, self.files_per_day = spark, path, schema, files_per_day
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
 
     def read(self) -> DataFrame:
-        return latest_versions(self.log.read())
+        return latest_versions(self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names))
 
     def merge(self, batch: DataFrame) -> None:
-        done = self.log.committed_batches()
-        self.log.write((done[-1] + 1) if done else 0, latest_versions(batch.select(*self.schema.names)))
-
-    def compact(self) -> None:
-        self.log.compact(latest_versions)
+        # One shuffle by day and share of the invoices serves both the aggregate and the files.
+        share = F.pmod(F.xxhash64("invoice_id"), F.lit(self.files_per_day))
+        days = batch.select(*self.schema.names, F.to_date("loaded_at").alias(self.DAY), share.alias("share"))
+        kept = [c for c in self.schema.names if c not in ("invoice_id", "loaded_at")]
+        latest = (days.repartition(self.DAY, "share").groupBy(self.DAY, "share", "invoice_id")
+                  .agg(F.max(F.struct("loaded_at", *kept)).alias("v")))
+        columns = [F.col("invoice_id") if c == "invoice_id" else F.col(f"v.{c}").alias(c) for c in self.schema.names]
+        (latest.select(*columns, self.DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(self.DAY).parquet(self.path))
 
 
 def invoice_current_upsert(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Current-invoice table after merging every load-day batch; latest version wins.
+    """Current-invoice table after merging the batch of every load day; the latest version wins.
 
-    Batches are the load days of the invoice table.  Because the merge is
-    idempotent and order-free, the whole history is merged as one batch into
-    an empty table, which gives the same table as merging day by day.
+    One write merges all days, each into its own folder.
     """
     inv = tables.invoices(spark, data_dir)
     table = CurrentInvoiceTable(spark, table_path or work_dir(spark, "current_invoices"), inv.schema)
     table.merge(inv)
-    table.compact()
     return table.read()
 
 
