@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from ledgerspark.llm.components import connected_components
+from ledgerspark.operators.joins import skew_aware_lookup_join
 from ledgerspark.session import stored
 
 SHINGLE_WORDS = 5
@@ -134,7 +135,8 @@ def near_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     signed = stored(docs.mapInArrow(_sign, "doc_id long, n_shingles long, set binary, signature binary"), "signatures")
     distinct = signed.where("set is not null").groupBy("set").agg(
         F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
-    sorted_rows = (stored(distinct, "distinct_sets")
+    distinct = stored(distinct, "distinct_sets")
+    sorted_rows = (distinct
                    .select("set", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
                    .withColumn("key", F.expr(f"substring(signature, tree * {2 * DEPTH} + 1, {2 * DEPTH})")))
     order = ["tree", "key", "set"]
@@ -146,7 +148,7 @@ def near_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     # Only documents with a candidate are read again for their full sets, one per distinct set.
     involved = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
-    chosen = signed.join(involved, "set", "left_semi").groupBy("set").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
+    chosen = distinct.join(involved, "set", "left_semi").select("doc_id").distinct()
     texts = docs.join(chosen, "doc_id", "left_semi").select("text").where("text is not null")
     full = texts.mapInArrow(_sets, "set binary, shingles array<long>").dropDuplicates(["set"])
     full = stored(full, "shingle_sets")
@@ -163,11 +165,13 @@ def near_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 
-    members = signed.join(groups.withColumnRenamed("id", "set"), "set", "left").select(
+    # One set may belong to a large part of all documents, so neither join may gather a set's documents in one task.
+    members = skew_aware_lookup_join(signed, groups.withColumnRenamed("id", "set"), "set", how="left", broadcast_rows=500_000).select(
         "doc_id", "n_shingles", F.coalesce("component_id", "set").alias("group"))
     least = members.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1")
+    least = stored(least.select("group", "least"), "group_firsts")
     component = F.coalesce("least", "doc_id")
-    return members.join(least, "group", "left").select(
+    return skew_aware_lookup_join(members, least, "group", how="left", broadcast_rows=500_000).select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
 
 
