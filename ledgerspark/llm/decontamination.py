@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.words import word_list
-from ledgerspark.operators.joins import bounded_broadcast
+from ledgerspark.operators.joins import bounded_broadcast, skew_aware_lookup_join
 from ledgerspark.session import stored
 
 WINDOW_WORDS = 10
@@ -51,10 +51,11 @@ def build_index(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def occurrences(index: DataFrame, phrases: DataFrame) -> DataFrame:
     """Where ``phrases`` (``passage``, ``words``) stand word for word: ``row``, ``passage``, ``start``, ``length``."""
-    counts = index.groupBy("term").agg(F.count("*").alias("n"))
+    counts = stored(index.groupBy("term").agg(F.count("*").alias("n")), "word_counts")
     terms = (phrases.select("passage", F.size("words").alias("length"), F.posexplode("words").alias("offset", "word"))
              .select("passage", "length", "offset", F.xxhash64("word").alias("term")))
-    by_rarity = (terms.join(counts, "term").groupBy("passage", "length")
+    # A frequent word stands in many passages, so the join may not gather them in one task.
+    by_rarity = (skew_aware_lookup_join(terms, counts, "term", broadcast_rows=BROADCAST_ROWS).groupBy("passage", "length")
                  .agg(F.sort_array(F.collect_list(F.struct("n", "offset", "term"))).alias("terms"))
                  .where(F.size("terms") == F.col("length")))  # a word that never occurs rules the passage out
     by_rarity = stored(by_rarity, "passages")
