@@ -107,7 +107,11 @@ def _compare_buckets(batches: Iterator[pa.RecordBatch], threshold: float) -> Ite
 
 
 def _links(rows: pa.Table, threshold: float) -> pa.RecordBatch:
-    """Per row: how many vectors it links to that it first meets in this bucket, and the smallest id among them."""
+    """Per row: how many vectors it links to that it first meets in this bucket, and the smallest id they connect it with.
+
+    That id is the smallest of all rows that these links reach, not only of the
+    row's own partners, so one pair per row keeps every connection.
+    """
     column = lambda name: rows.column(name).to_numpy()
     ids, copies, table, block, buckets = map(column, ("id", "copies", "table", "block", "bucket"))
     pair = rows.column("pair").combine_chunks()
@@ -123,15 +127,37 @@ def _links(rows: pa.Table, threshold: float) -> pa.RecordBatch:
         close &= ids[left][:, None] != ids[right]
         for earlier in range(table[start]):  # pairs that met before are counted there
             close &= cells[left - start, earlier][:, None] != cells[right - start, earlier]
+        if not close.any():
+            continue
         links[left] += close @ copies[right]
-        least[left] = np.minimum(least[left], np.where(close, ids[right], ids[left][:, None]).min(axis=1, initial=np.iinfo(np.int64).max))
+        least[left], least_right = _group_firsts(close, ids[left], ids[right])
         if first[start] != second[start]:
             links[right] += copies[left] @ close
-            least[right] = np.minimum(least[right], np.where(close, ids[left][:, None], ids[right]).min(axis=0, initial=np.iinfo(np.int64).max))
+            least[right] = least_right
     linked = links > 0
     return pa.RecordBatch.from_arrays([pa.array(x[linked]) for x in (ids, links, least)], ["id", "links", "least"])
 
 
+def _group_firsts(close: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest id connected with each row and each column of ``close``; each is looked at once."""
+    joined = close | (left[:, None] == right)  # a vector on both sides is one node
+    of_left, of_right = left.copy(), right.copy()
+    waiting = close.any(axis=1)
+    for start in np.flatnonzero(waiting):
+        if not waiting[start]:
+            continue
+        rows, columns = np.zeros(len(left), bool), np.zeros(len(right), bool)
+        fresh = np.array([start])
+        while len(fresh):
+            rows[fresh] = True
+            reached = np.flatnonzero(joined[fresh].any(axis=0) & ~columns)
+            columns[reached] = True
+            fresh = np.flatnonzero(joined[:, reached].any(axis=1) & ~rows)
+        of_left[rows] = of_right[columns] = min(left[rows].min(), right[columns].min())
+        waiting &= ~rows
+    return of_left, of_right
+
+
 def _matrix(rows: pa.ListArray) -> np.ndarray:
     return rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
 
