@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import byte_pairs, decontamination, line_dedup, minhash_dedup, token_counts, toxicity, vector_dedup, wrappers
+from ledgerspark.llm import (
+    byte_pairs, decontamination, line_dedup, minhash_dedup, ranked_search, sentence_pieces, token_counts, toxicity, vector_dedup, wrappers)
 from ledgerspark.sources.tables import read_table
 
 
@@ -55,3 +56,13 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with repeated lines dropped."""
     return line_dedup.drop_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def document_piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded to SentencePiece ids and decoded again, as digests."""
+    return sentence_pieces.round_trip_digests(read_table(spark, data_dir, "documents"), byte_pairs.vocabulary_file("piece_bpe_32k.model"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
