@@ -119,10 +119,11 @@ def base_measures(invoices: DataFrame, tiers: DataFrame, dims: list[str] | None
     return join_partials_to_tiers(partial, tiers, dims, list(invoice_dims))
 
 
-def report_from_partials(partials: DataFrame, tiers: DataFrame) -> DataFrame:
-    """The report (short measure names) from (legal_entity, counter_party) partials."""
-    base = join_partials_to_tiers(partials, tiers, DIMENSIONS, ["legal_entity"])
-    return subtotal_report(_keep_listed(base, DIMENSIONS), DIMENSIONS)
+def report_from_partials(partials: DataFrame, tiers: DataFrame, fixed: list[str] | None = None) -> DataFrame:
+    """The report (short measure names) from (legal_entity, counter_party) partials, one for each value of ``fixed``."""
+    dims = list(fixed or []) + DIMENSIONS
+    base = join_partials_to_tiers(partials, tiers, dims, list(fixed or []) + ["legal_entity"])
+    return subtotal_report(_keep_listed(base, dims), DIMENSIONS, fixed=fixed)
 
 
 def _keep_listed(base: DataFrame, dims: list[str]) -> DataFrame:
