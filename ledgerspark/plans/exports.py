@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from ledgerspark.plans.report import REPORT_COLUMNS, invoice_subtotal_report_df
 from ledgerspark.session import work_dir
-from ledgerspark.sources import csv, tables
+from ledgerspark.sources import csv, large_csv, tables
 from ledgerspark.sources.snapshot import SnapshotTable
 
 REPORT_READ_SCHEMA = T.StructType([
@@ -99,6 +99,17 @@ def csv_scan_any_newline(spark: SparkSession, data_dir: str, out_dir: str | None
     return csv.read_csv_exact(spark, out, trs.schema)
 
 
+def multiline_csv_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All invoices from one CSV file whose memos run over several lines, with the line each record starts on.
+
+    The file is written first, ordered by invoice and load time; both ways are
+    shared by many tasks.
+    """
+    invoices = tables.invoices(spark, data_dir)
+    path = large_csv.write_csv_file(invoices, out_dir or work_dir(spark, "invoice_file"), ["invoice_id", "loaded_at"])
+    return large_csv.read_csv_file(spark, path, invoices.schema)
+
+
 # The statuses the report sums, with the report column each one feeds.
 LISTED_STATUS_ROWS = [("ARAP", "sum(value where status=ARAP)"), ("ACCR", "sum(value where status=ACCR)")]
 

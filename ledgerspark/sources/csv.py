@@ -51,7 +51,7 @@ EXACT_CSV_WRITE = {
 # Spark's reader maps both an unquoted empty field and a quoted ``""`` to its
 # null value.  Reading quoted empties as a private marker first, then turning
 # the marker back into the empty string, keeps the two apart.
-_EMPTY_MARKER = "\u0001empty\u0001"
+EMPTY_MARKER = "\u0001empty\u0001"
 
 EXACT_CSV_READ = {
     "header": "true",
@@ -59,7 +59,7 @@ EXACT_CSV_READ = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": _EMPTY_MARKER,
+    "emptyValue": EMPTY_MARKER,
     "nullValue": "",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -83,7 +83,7 @@ def read_csv_exact(spark: SparkSession, path: str, schema: T.StructType, **optio
     opts = dict(EXACT_CSV_READ)
     opts.update(options)
     df = spark.read.schema(schema).options(**opts).csv(path)
-    fixed = {f.name: F.when(F.col(f.name) == _EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name))
+    fixed = {f.name: F.when(F.col(f.name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name))
              for f in schema.fields if isinstance(f.dataType, T.StringType)}
     return df.withColumns(fixed) if fixed else df
 
