@@ -10,11 +10,14 @@ value spelled ``Total`` is not confused with a rolled-up cell.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from ledgerspark.session import stored
+
 TOTAL = "Total"
 
 
@@ -50,6 +53,31 @@ def subtotal_sets(df: DataFrame, dims: list[str], aggs: list[Column],
     return out
 
 
+def subtotal_sets_by_parent(df: DataFrame, dims: list[str], measures: dict[str, str], gid_name: str = "__grouping_id") -> DataFrame:
+    """The result of :func:`subtotal_sets` for many dimensions, without copying each row once per set.
+
+    ``measures`` maps columns to ``sum``, ``max`` or ``min``, which can be taken
+    of results already taken.  The full set is aggregated from the rows; every
+    other set from the smallest finished set that has one dimension more.  Each
+    is written before the next ones read it, so ``n`` dimensions cost one pass
+    over the rows and ``2^n - 2`` over ever smaller results.
+    """
+    combine = {"sum": F.sum, "max": F.max, "min": F.min}
+    finished: dict[frozenset, tuple[int, DataFrame]] = {}
+    for dimensions in nonempty_subsets(dims):
+        parents = [finished[frozenset(dimensions) | {d}] for d in dims if d not in dimensions]
+        source = min(parents, key=lambda parent: parent[0])[1] if parents else df
+        result = source.groupBy(*dimensions).agg(*(combine[how](column).alias(column) for column, how in measures.items()))
+        rows = Observation()
+        result = stored(result.observe(rows, F.count("*").alias("rows")), "subtotals")
+        finished[frozenset(dimensions)] = rows.get["rows"], result
+    types = dict(df.dtypes)
+    return reduce(DataFrame.unionByName, (
+        result.select(*(F.col(d) if d in chosen else F.lit(None).cast(types[d]).alias(d) for d in dims), *measures,
+                      F.lit(sum(1 << (len(dims) - 1 - i) for i, d in enumerate(dims) if d not in chosen)).cast("long").alias(gid_name))
+        for chosen, (_, result) in finished.items()))
+
+
 def subtotal_labels(df: DataFrame, dims: list[str], gid_name: str = "__grouping_id",
                     label: str = TOTAL, keep_gid: str | None = None) -> DataFrame:
     """Write ``label`` in each rolled-up dimension; dimensions become strings.

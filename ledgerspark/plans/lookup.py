@@ -20,6 +20,7 @@ from ledgerspark.operators.joins import outer_merge_lookup, skew_aware_lookup_jo
 from ledgerspark.plans.report import invoice_subtotal_report_df
 from ledgerspark.session import work_dir
 from ledgerspark.sources import tables
+from ledgerspark.sources.buckets import write_bucketed
 
 
 def invoices_with_tier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +48,28 @@ def enriched_working_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("legal_entity", "counter_party", "tier", "invoice_id", "rating", "value", "status")
 
 
+def counterparty_tier_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = 64) -> DataFrame:
+    """Value and rows per counterparty and tier, from tables stored by counterparty.
+
+    Invoices are stored as one row per counterparty, entity and status, so that
+    none holds many; any later join or sum by counterparty needs no shuffle.
+    """
+    out = out_dir or work_dir(spark, "by_counterparty")
+    value = F.coalesce(F.sum(nan_to_null("value")), F.lit(0.0)).alias("value")
+    invoices = tables.invoices(spark, data_dir).where("counter_party is not null").groupBy("counter_party", "legal_entity", "status").agg(
+        value, F.count("*").alias("rows"))
+    stored_invoices = write_bucketed(invoices, f"{out}/invoices", "counter_party", buckets)
+    stored_tiers = write_bucketed(tables.tiers(spark, data_dir), f"{out}/tiers", "counter_party", buckets)
+    return stored_invoices.join(stored_tiers, "counter_party").groupBy("counter_party", "tier").agg(
+        F.sum("value").alias("value"), F.sum("rows").alias("rows"))
+
+
+COUNTERPARTY_TIER_TOTALS_SQL = """
+SELECT counter_party, tier, coalesce(sum(CASE WHEN isnan(value) THEN NULL ELSE value END), 0) AS value, count(*) AS rows
+FROM invoices JOIN tiers USING (counter_party) GROUP BY counter_party, tier
+"""
+
+
 def multi_tier_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counterparties with two or more lookup rows, with their distinct tiers."""
     trs = tables.tiers(spark, data_dir)

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerspark.functions.columns import format_delimited, nan_to_null
 from ledgerspark.operators.sort import sort_with_position
+from ledgerspark.session import stored
 from ledgerspark.sources import tables
 from ledgerspark.sources.tables import REPORT_RUN_COLUMNS
 
@@ -55,11 +56,65 @@ def table_diff(a: DataFrame, b: DataFrame, names: tuple[str, str] = ("primary_on
     return left.unionByName(right)
 
 
+SHARES = 65_536  # parts that two tables are compared in first
+
+
+def _share(df: DataFrame, keys: list[str], shares: int) -> Column:
+    # The null flags tell ("a", null) from (null, "a"): the hash passes nulls over.
+    return F.pmod(F.xxhash64(*keys, *(F.col(k).isNull() for k in keys)), F.lit(shares))
+
+
+def share_digests(df: DataFrame, keys: list[str], shares: int = SHARES) -> DataFrame:
+    """Per share of the keys: ``rows``, ``nans`` (rows holding NaN) and two digests that do not depend on the rows' order.
+
+    Tables with the same rows have the same digests.  Each task adds its own rows
+    up first, so the shuffle carries at most one row per task and share.
+    """
+    flags = [F.col(c).isNull() for c in df.columns]
+    digest = lambda seed: F.xxhash64(F.lit(seed), *df.columns, *flags)
+    # Halves of the hashes are added up, as whole ones would overflow.
+    halves = [half for seed in (1, 2) for half in (F.shiftrightunsigned(digest(seed), 32), digest(seed).bitwiseAND(0xFFFFFFFF))]
+    return df.groupBy(_share(df, keys, shares).alias("share")).agg(
+        F.count("*").alias("rows"), F.count(F.when(_has_nan(df), 1)).alias("nans"), F.array(*map(F.sum, halves)).alias("digest"))
+
+
+def table_diff_by_digest(a: DataFrame, b: DataFrame, keys: list[str], names: tuple[str, str] = ("primary_only", "shadow_only"),
+                         shares: int = SHARES) -> DataFrame:
+    """The result of :func:`table_diff` for very large tables that hardly differ.
+
+    Both tables are first reduced to a digest per share of their keys.  Only rows
+    of shares whose digests differ are joined; equal tables need no join of rows
+    at all.
+    """
+    b = b.toDF(*a.columns)
+    x, y = share_digests(a, keys, shares).alias("x"), share_digests(b, keys, shares).alias("y")
+    # A row with NaN equals nothing, so its share always counts as different.
+    same = F.col("x.digest").eqNullSafe(F.col("y.digest")) & F.col("x.rows").eqNullSafe(F.col("y.rows")) & (F.col("x.nans") == 0)
+    different = x.join(y, "share", "full").where(~F.coalesce(same, F.lit(False))).select("share")
+    found = [row.share for row in different.collect()]  # at most one number per share
+    if not found:
+        return a.limit(0).select(F.lit(names[0]).alias("side"), *a.columns)
+    shares_left = F.broadcast(a.sparkSession.createDataFrame([(share,) for share in found], "share long"))
+
+    def left_over(df: DataFrame) -> DataFrame:
+        return df.withColumn("__share", _share(df, keys, shares)).join(shares_left, F.col("__share") == F.col("share"), "left_semi").drop("__share")
+
+    return table_diff(left_over(a), left_over(b), names)
+
+
 def run_counts(runs: DataFrame) -> dict[str, int]:
     """Row count of each run, repeated rows included (one small aggregate)."""
     return {r["run_id"]: r["rows"] for r in runs.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows")).collect()}
 
 
+def written_runs(runs: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Both report runs written to the work area, and their row counts, which Spark takes while it writes."""
+    seen = Observation("report runs")
+    counts = [F.count(F.when(F.col("run_id") == run, 1)).alias(run) for run in ("primary", "shadow")]
+    written = stored(runs.where(F.col("run_id").isin("primary", "shadow")).observe(seen, *counts), "report_runs")
+    return written, seen.get
+
+
 def report_reconciliation(spark: SparkSession, data_dir: str, show_counts: bool = True) -> DataFrame:
     """Rows of the primary and shadow runs that never occur in the other run.
 
@@ -85,17 +140,17 @@ def report_runs_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconciliation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row: both runs' row counts and how many rows each run has that the other lacks."""
-    runs = tables.report_runs(spark, data_dir)
-    counts = runs.agg(F.count(F.when(F.col("run_id") == "primary", 1)).alias("primary_rows"),
-                      F.count(F.when(F.col("run_id") == "shadow", 1)).alias("shadow_rows"))
-    diff = report_reconciliation(spark, data_dir, show_counts=False).agg(
+    """One row: both runs' row counts and how many rows each run has that the other lacks.
+
+    The counts are taken while the runs are written, not in a scan of their own,
+    and only parts of the runs that differ are compared row by row.
+    """
+    runs, counts = written_runs(tables.report_runs(spark, data_dir))
+    diff = table_diff_by_digest(_run(runs, "primary"), _run(runs, "shadow"), KEYS)
+    return diff.agg(
+        F.lit(counts["primary"]).cast("long").alias("primary_rows"), F.lit(counts["shadow"]).cast("long").alias("shadow_rows"),
         F.count(F.when(F.col("side") == "primary_only", 1)).alias("primary_only"),
         F.count(F.when(F.col("side") == "shadow_only", 1)).alias("shadow_only"))
-    # Both are one-row aggregates: stacking them and taking each column's
-    # maximum puts the four counts side by side.
-    stacked = counts.unionByName(diff, allowMissingColumns=True)
-    return stacked.agg(*[F.max(c).alias(c) for c in ("primary_rows", "shadow_rows", "primary_only", "shadow_only")])
 
 
 def report_runs_strict_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.columns import nan_to_null
 from ledgerspark.operators.projection import rename_columns
-from ledgerspark.operators.subtotals import subtotal_labels, subtotal_sets
+from ledgerspark.operators.subtotals import subtotal_labels, subtotal_sets, subtotal_sets_by_parent
 from ledgerspark.sources import tables
 
 DIMENSIONS = ["legal_entity", "counter_party", "tier"]
@@ -229,6 +229,15 @@ def four_dimension_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     return subtotal_report(kept, dims)
 
 
+def five_dimension_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subtotals over entity, counterparty, tier, issue quarter and load quarter: 31 sets, each from a smaller one."""
+    dims = DIMENSIONS + ["quarter", "load_quarter"]
+    kept = kept_base_groups(tables.invoices(spark, data_dir), tables.tiers(spark, data_dir), dims,
+                            derived={"quarter": _quarter(F.col("issued_at")), "load_quarter": _quarter(F.col("loaded_at"))})
+    rolled = subtotal_sets_by_parent(kept, dims, {"max_rating": "max", "value_arap": "sum", "value_accr": "sum"})
+    return subtotal_labels(rolled, dims).toDF(*dims, *SHORT_MEASURES)
+
+
 def monthly_subtotal_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report computed separately for each issue month; month is never rolled up."""
     dims = ["month"] + DIMENSIONS
@@ -371,6 +380,9 @@ HAVING grouping({rolled}) < {full}
 ENTITY_TIER_SUBTOTALS_SQL = _report_sql(["legal_entity", "tier"], {})
 FOUR_DIMENSION_SUBTOTALS_SQL = _report_sql(
     ["legal_entity", "counter_party", "tier", "quarter"], {"quarter": "'Q' || CAST(quarter(i.issued_at) AS VARCHAR)"})
+FIVE_DIMENSION_SUBTOTALS_SQL = _report_sql(
+    ["legal_entity", "counter_party", "tier", "quarter", "load_quarter"],
+    {"quarter": "'Q' || CAST(quarter(i.issued_at) AS VARCHAR)", "load_quarter": "'Q' || CAST(quarter(i.loaded_at) AS VARCHAR)"})
 MONTHLY_SUBTOTAL_REPORT_SQL = _report_sql(
     ["legal_entity", "counter_party", "tier"], {"month": "strftime(i.issued_at, '%Y-%m')"}, fixed=["month"])
 
