@@ -97,11 +97,10 @@ def near_passages(index: DataFrame, benchmark: DataFrame, words: int = 3, within
     order = Window.partitionBy("item_id").orderBy("n", "term")
     telling = terms.join(counts, "term", "left").na.fill(0, ["n"]).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= words)
     found = index.join(bounded_broadcast(telling.select("item_id", "term"), BROADCAST_ROWS), "term")
-    # Overlapping stretches: any ``within`` words in a row lie inside one of them.
-    stretch = F.floor(F.col("at") / within)
-    placed = found.select("row", "item_id", "term", F.explode(F.array(stretch, stretch - 1)).alias("stretch"))
-    return (placed.distinct().groupBy("row", "item_id", "stretch").agg(F.count("*").alias("n"))
-            .where(F.col("n") == words).select("row", "item_id").distinct())
+    # From each of these words on, all of them must stand within the next ``within`` words.
+    ahead = Window.partitionBy("row", "item_id").orderBy("at").rangeBetween(0, within - 1)
+    together = found.select("row", "item_id", F.size(F.collect_set("term").over(ahead)).alias("n"))
+    return together.where(F.col("n") == words).select("row", "item_id").distinct()
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
