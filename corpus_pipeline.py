@@ -7,6 +7,8 @@ stage reads it.  All stages but the last return the columns of the documents.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,18 +17,26 @@ from ledgerspark.session import stored
 from ledgerspark.sources.tables import read_table
 
 
+def _apart(docs: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``work`` done on ``docs`` while its other columns have names that no operator uses."""
+    own = [name if name in ("doc_id", "text", "n_chars") else f"column_{i}" for i, name in enumerate(docs.columns)]
+    return work(docs.toDF(*own)).select(*own).toDF(*docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity stays under the threshold."""
-    model = toxicity.fit(docs, read_table(spark, data_dir, "labels"))
-    return toxicity.score_texts(docs, model).where(F.col("toxicity") < toxicity.THRESHOLD).select(docs.columns)
+    model = toxicity.fit(docs.select("doc_id", "text"), read_table(spark, data_dir, "labels"))
+    return _apart(docs, lambda docs: toxicity.score_texts(docs, model).where(F.col("toxicity") < toxicity.THRESHOLD))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without lines that an earlier one has; those left without any text go."""
-    cleaned = line_dedup.drop_repeated_lines(docs).where((F.col("n_dropped") == 0) | (F.trim("text") != ""))
-    if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(F.col("n_dropped") == 0, F.col("n_chars")).otherwise(F.length("text")))
-    return cleaned.select(docs.columns)
+    def clean(docs: DataFrame) -> DataFrame:
+        cleaned = line_dedup.drop_repeated_lines(docs).where((F.col("n_dropped") == 0) | (F.trim("text") != ""))
+        if "n_chars" in docs.columns:
+            cleaned = cleaned.withColumn("n_chars", F.when(F.col("n_dropped") == 0, F.col("n_chars")).otherwise(F.length("text")))
+        return cleaned
+    return _apart(docs, clean)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
