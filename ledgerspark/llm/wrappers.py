@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 
 from ledgerspark.session import stored
 
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+TAG_START = re.compile(r"<(?=[a-zA-Z!?]|/[a-zA-Z])")
+TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>|<[!?][^>]*+>", re.S)
+DEEPEST = 100  # elements within each other that count as a tree; what lies deeper belongs to the last of them
 ATTRIBUTES = re.compile(r"\b(class|id|role|hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
 RAW = {"script", "style", "noscript", "template", "textarea", "iframe", "svg", "title"}
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements, and words of class, id and role, that never hold a page's own content.
 ASIDE_TAGS = set("nav footer aside form button select menu dialog head".split()) | RAW
 ASIDE_WORDS = set("""ad ads advert advertisement banner sponsor sponsored promo nav navigation navbar menu breadcrumb breadcrumbs
@@ -46,14 +48,19 @@ class Node:
 
 
 def parse(page: str) -> Node:
-    """A page's DOM tree; unclosed and stray tags are put up with."""
+    """A page's DOM tree.
+
+    Unclosed and stray elements are put up with.  A tag that itself never ends
+    takes the rest of the page with it, as in browsers.
+    """
     root = Node("", "", False)
     open_nodes, at, size = [root], 0, len(page)
     while at < size:
-        token = TOKEN.search(page, at)
-        text = page[at:token.start() if token else size]
+        start = TAG_START.search(page, at)
+        text = page[at:start.start() if start else size]
         if text:
             open_nodes[-1].parts.append(html.unescape(text))
+        token = start and TOKEN.match(page, start.start())
         if not token:
             break
         at = token.end()
@@ -74,7 +81,10 @@ def parse(page: str) -> Node:
             if open_nodes[depth].tag not in INLINE:
                 break
         node = _node(tag, token[3])
-        open_nodes[-1].parts.append(node)
+        if len(open_nodes) <= DEEPEST or node.aside or tag in VOID:
+            open_nodes[-1].parts.append(node)
+        else:
+            node.parts = open_nodes[-1].parts
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = end.end() if end else size
@@ -172,29 +182,36 @@ def region(root: Node, path: str) -> list[Node]:
     return nodes
 
 
-def induce(pages: DataFrame, share: float = 0.9) -> DataFrame:
+def induce(pages: DataFrame, share: float = 0.999) -> DataFrame:
     """The wrapper of every host: ``host`` and ``path``, that of the innermost region with ``share`` of all varying text.
 
-    Each page is aligned with the page before it in its host, in an order by
-    page; the votes of all pages are added up.  The host null is that of all
-    hosts together.
+    Pages are sorted by host and page, and each is aligned with its neighbour;
+    the votes of all pages are added up.  A host with many pages is spread over
+    several tasks.  The host null is that of all hosts together.
     """
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before: dict[str, tuple] = {}  # the last tree of each host of this task
+        host_before, before, alone = None, None, False
         for batch in batches:
             totals: dict[tuple[str, str], int] = {}
+
+            def count(host: str, tree: tuple, other: tuple) -> None:
+                for path, size in varying(tree, other).items():
+                    totals[host, path] = totals.get((host, path), 0) + size
+
             for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
                 tree = skeleton(parse(page))
-                for path, size in varying(tree, before.get(host, ("", "", 0, []))).items():
-                    totals[host, path] = totals.get((host, path), 0) + size
-                if len(before) > 10_000:
-                    before.clear()
-                before[host] = tree
+                if host == host_before:
+                    count(host, tree, before)
+                    if alone:  # the first page of a host waits for the second
+                        count(host, before, tree)
+                alone = host != host_before
+                host_before, before = host, tree
             keys = list(totals)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.string()),
                  pa.array([totals[k] for k in keys], pa.int64())], ["host", "path", "size"])
 
+    pages = pages.repartitionByRange("host", "page_id").sortWithinPartitions("host", "page_id").select("host", "html")
     votes = pages.mapInArrow(vote, "host string, path string, size long")
     votes = stored(votes.groupBy("host", "path").agg(F.sum("size").alias("size")), "slot_votes")
     votes = votes.unionByName(votes.groupBy("path").agg(F.sum("size").alias("size")).withColumn("host", F.lit(None).cast("string")))
@@ -208,10 +225,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Character references are decoded, white space inside a block becomes one
     space, and blocks follow each other with one space between.  A page that is
     null or has no content has an empty text.  Pages without a URL count as one host.
+    An empty table gives no rows; other columns are left out.
     """
     host = F.coalesce(F.regexp_extract(F.lower("url"), r"^[a-z][a-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit(""))
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    wrappers = stored(induce(pages.select("host", "html")), "wrappers")
+    wrappers = stored(induce(pages.select("page_id", "host", "html")), "wrappers")
     common = wrappers.where("host is null").select("path").first()
     common_path = common.path if common else ""
 
