@@ -107,6 +107,8 @@ def test_rating_prediction_beats_mean(spark, mid_dir, tmp_path):
         F.avg(F.abs(F.lit(mean) - F.col("rating"))).alias("base")).collect()[0]
     assert r.mae <= 1.2 and r.mae <= 0.75 * r.base
     assert (tmp_path / "model" / "stages").exists()
+    later = analytics.predict_ratings(inv.where(F.col("issued_at") >= cut).limit(50), str(tmp_path / "model"))  # with what was saved
+    assert later.where(F.col("prediction").between(0, 20)).count() == 50
 
 
 def test_anomaly_scores_flag_planted_outlier(spark, monkeypatch):
