@@ -2,47 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import types as T
 
 from ledgerspark.plans.corrections import VERSION_COLUMNS, add_totals, change_totals, partials_from_totals
 from ledgerspark.plans.report import report_from_partials
 from ledgerspark.streaming.jobs import FILES_PER_BATCH, landed_stream
-from ledgerspark.streaming.state import BatchVersionedTable, run_to_completion
-
-
-def _replace_version(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The version an invoice had and the one it has now, if a later one came."""
-    loaded, held = state.get if state.exists else (None, None)
-    before = held
-    for batch in rows:
-        latest = batch["loaded"].idxmax()
-        if loaded is None or batch["loaded"][latest] > loaded:
-            loaded, held = int(batch["loaded"][latest]), batch["version"][latest]
-    if held != before:
-        state.update((loaded, held))
-        yield pd.DataFrame({"old": [before], "new": [held]})
-    elif loaded is not None:
-        state.update((loaded, held))
+from ledgerspark.streaming.state import BatchLog, BatchVersionedTable, run_to_completion
 
 
-def replaced_versions(invoices: DataFrame) -> DataFrame:
-    """A stream of (``old``, ``new``) versions of each invoice that changed, as structs; ``old`` is null for a new invoice.
+def replaced_versions(held: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The invoices of which a later version arrived than any held: ``invoice_id``, ``loaded_at``, ``old``, ``new``.
 
-    The current version of every invoice is kept in Spark's state store, so a
-    batch costs only its own invoices.  Copies and versions older than the one
-    held change nothing.
+    Both inputs have ``invoice_id``, ``loaded_at`` and ``new``, a version as a
+    struct; ``old`` is null for a new invoice.  Copies and versions older than
+    the one held change nothing.  All versions of an invoice meet in one sort.
     """
-    version = F.struct(*VERSION_COLUMNS)
-    packed = invoices.select("invoice_id", F.unix_micros(F.col("loaded_at").cast("timestamp")).alias("loaded"), F.to_json(version).alias("version"))
-    replaced = packed.groupBy("invoice_id").applyInPandasWithState(
-        _replace_version, "old string, new string", "loaded long, version string", "update", GroupStateTimeout.NoTimeout)
-    schema = invoices.select(*VERSION_COLUMNS).schema
-    return replaced.select(F.from_json("old", schema).alias("old"), F.from_json("new", schema).alias("new"))
+    rows = held.select("invoice_id", "loaded_at", "new", F.lit(False).alias("fresh")).union(
+        arrived.select("invoice_id", "loaded_at", "new", F.lit(True).alias("fresh")))
+    by_invoice = Window.partitionBy("invoice_id").orderBy("loaded_at", "fresh")
+    before = F.last(F.when(~F.col("fresh"), F.struct("loaded_at", "new")), ignorenulls=True).over(
+        by_invoice.rowsBetween(Window.unboundedPreceding, -1))
+    ordered = rows.select("*", before.alias("before"), F.lead("fresh").over(by_invoice).isNull().alias("last"))
+    later = F.col("before").isNull() | (F.col("loaded_at") > F.col("before.loaded_at"))
+    return ordered.where(F.col("last") & F.col("fresh") & later).select("invoice_id", "loaded_at", F.col("before.new").alias("old"), "new")
 
 
 def corrected_subtotal_report(spark: SparkSession, landing_dir: str, out_dir: str, tiers: DataFrame,
@@ -50,19 +34,29 @@ def corrected_subtotal_report(spark: SparkSession, landing_dir: str, out_dir: st
     """The subtotal report over the latest version of each invoice, rewritten after every batch.
 
     A correction takes the version it replaces out of the sums, the highest
-    ratings and the subtotals.  Totals and report are stored as one snapshot per
+    ratings and the subtotals.  The versions that each batch replaced are logged,
+    and the next batch is compared with them.  Totals and report are stored as one snapshot per
     batch, so a batch that is repeated after a failure changes nothing, and the
     next run goes on where this one stopped.
     """
-    changes = replaced_versions(landed_stream(spark, landing_dir, files_per_batch))
-    as_rows = F.array(*(F.struct(F.lit(side == "new").alias("added"), F.col(side).alias("version")) for side in ("old", "new")))
-    changes = changes.select(F.explode(as_rows).alias("change")).where("change.version is not null").select("change.added", "change.version.*")
-    totals = BatchVersionedTable(spark, f"{out_dir}/totals", add_totals(change_totals(changes, F.col("added"))).schema)
+    landed = landed_stream(spark, landing_dir, files_per_batch)
+    arrived = landed.select("invoice_id", "loaded_at", F.struct(*VERSION_COLUMNS).alias("new"))
+    version = arrived.schema["new"].dataType
+    replaced = BatchLog(spark, f"{out_dir}/versions", T.StructType([*arrived.schema.fields, T.StructField("old", version)]))
+
+    def signed_totals(batch_id: int) -> DataFrame:
+        as_rows = F.array(*(F.struct(F.lit(side == "new").alias("added"), F.col(side).alias("version")) for side in ("old", "new")))
+        changes = replaced.read_batch(batch_id).select(F.explode(as_rows).alias("change")).where("change.version is not null")
+        return change_totals(changes.select("change.added", "change.version.*"), F.col("added"))
+
+    no_changes = spark.createDataFrame([], T.StructType([T.StructField("added", T.BooleanType()), *version.fields]))
+    totals = BatchVersionedTable(spark, f"{out_dir}/totals", add_totals(change_totals(no_changes, F.col("added"))).schema)
     report = BatchVersionedTable(spark, f"{out_dir}/table", report_from_partials(partials_from_totals(totals.latest()), tiers).schema)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        totals.commit(batch_id, add_totals(totals.before(batch_id).unionByName(change_totals(batch, F.col("added")))))
+        replaced.write(batch_id, replaced_versions(replaced.read(before=batch_id), batch))
+        totals.commit(batch_id, add_totals(totals.before(batch_id).unionByName(signed_totals(batch_id))))
         report.commit(batch_id, report_from_partials(partials_from_totals(totals.before(batch_id + 1)), tiers))
 
-    run_to_completion(changes.writeStream.outputMode("update").foreachBatch(merge), f"{out_dir}/checkpoint")
+    run_to_completion(arrived.writeStream.foreachBatch(merge), f"{out_dir}/checkpoint")
     return report.latest()

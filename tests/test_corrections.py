@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerspark.plans import corrections, quality
 from ledgerspark.plans.report import invoice_subtotal_report_df
 from ledgerspark.sources import tables
-from ledgerspark.streaming.corrections import corrected_subtotal_report
+from ledgerspark.streaming.corrections import corrected_subtotal_report, replaced_versions
 from ledgerspark.streaming.state import BatchVersionedTable
 
 from .helpers import assert_same_rows, duck
@@ -84,3 +84,18 @@ def test_month_end_history_matches_sql(spark, request, folder):
     assert_same_rows(got, duck(data_dir).execute(corrections.MONTH_END_REPORT_HISTORY_SQL).fetchall())
     assert corrections.report_history(tables.invoices(spark, data_dir).where(F.lit(False)), tables.tiers(spark, data_dir),
                                       corrections.MONTH_CLOSES, list("abcdefghijkl")).count() == 0
+
+
+def test_versions_of_an_invoice_meet_in_one_shuffle(spark):
+    invoices = spark.createDataFrame(made_up_invoices(3), SCHEMA).select("invoice_id", "loaded_at", *corrections.VERSION_COLUMNS)
+    periods = corrections.invoice_periods(invoices, ["2024-01-01 01:00:00", "2024-01-01 03:00:00"])
+    plan = periods._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_only_later_versions_replace_those_held(spark):
+    schema = "invoice_id string, loaded_at int, new struct<value: int>"
+    held = spark.createDataFrame([("a", 1, (10,)), ("a", 3, (30,)), ("b", 5, (50,)), ("c", 2, (20,))], schema)
+    arrived = spark.createDataFrame([("a", 2, (0,)), ("a", 4, (40,)), ("a", 6, (60,)), ("b", 4, (0,)), ("c", 2, (20,)), ("d", 1, (1,)), ("d", 1, (1,))], schema)
+    found = {r.invoice_id: (r.loaded_at, r.old and r.old.value, r.new.value) for r in replaced_versions(held, arrived).collect()}
+    assert found == {"a": (6, 30, 60), "d": (1, None, 1)}
