@@ -79,11 +79,11 @@ def invoice_periods(invoices: DataFrame, closes: list[str]) -> DataFrame:
     # How many closes lie at or before a moment is also the number of the first close after it.
     passed = F.size(F.filter(F.array(*(ts_literal(close, loaded) for close in closes)), lambda close: close <= F.col("loaded_at")))
     numbered = invoices.withColumn("first", passed).where(F.col("first") < len(closes))
-    # Of the versions that came between two closes, only the last ever counts.
     columns = [c for c in invoices.columns if c not in ("invoice_id", "loaded_at")]
-    last = numbered.groupBy("invoice_id", "first").agg(F.max(F.struct("loaded_at", *columns)).alias("version"))
-    by_invoice = Window.partitionBy("invoice_id").orderBy("first")
-    return last.select("invoice_id", "first", F.coalesce(F.lead("first").over(by_invoice), F.lit(len(closes))).alias("after"), "version.*")
+    # Of the versions that came between two closes, only the last ever counts: the others end where they begin.
+    by_invoice = Window.partitionBy("invoice_id").orderBy("loaded_at", *columns)
+    ended = numbered.withColumn("after", F.coalesce(F.lead("first").over(by_invoice), F.lit(len(closes))))
+    return ended.where(F.col("first") < F.col("after")).select("invoice_id", "first", "after", "loaded_at", *columns)
 
 
 def report_history(invoices: DataFrame, tiers: DataFrame, closes: list[str], names: list[str]) -> DataFrame:
