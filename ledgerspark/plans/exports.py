@@ -41,7 +41,7 @@ def report_single_csv_export(spark: SparkSession, data_dir: str, out_dir: str |
     out = out_dir or work_dir(spark, "report_csv")
     report = invoice_subtotal_report_df(tables.invoices(spark, data_dir), tables.tiers(spark, data_dir))
     part = csv.write_csv_single(report.select(*REPORT_COLUMNS), out)
-    return csv.read_csv_exact(spark, part, REPORT_READ_SCHEMA)
+    return large_csv.read_csv_file(spark, part, REPORT_READ_SCHEMA).drop("first_line")
 
 
 def invoice_csv_export_sharded(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+COPY_BUFFER = 4 * 1024 * 1024
+
 
 def read_csv_inferred(spark: SparkSession, path: str, **options) -> DataFrame:
     """A headed CSV read with names from the header and types inferred from values.
@@ -88,22 +90,64 @@ def read_csv_exact(spark: SparkSession, path: str, schema: T.StructType, **optio
     return df.withColumns(fixed) if fixed else df
 
 
+def join_files(spark: SparkSession, folder: str, target: str, header: bytes = b"") -> None:
+    """Write ``header`` and then the part files of ``folder``, in order, to the new file ``target``.
+
+    Only one writer can fill a file, so the bytes pass through here as a stream, never as a whole.
+    """
+    hadoop, io = spark._jvm.org.apache.hadoop.fs, spark._jvm.org.apache.hadoop.io.IOUtils
+    parts = hadoop.Path(folder)
+    files = parts.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = sorted(status.getPath().getName() for status in files.listStatus(parts) if status.getPath().getName().startswith("part-"))
+    out = files.create(hadoop.Path(target), False)
+    try:
+        out.write(header)
+        for name in names:
+            part = files.open(hadoop.Path(parts, name))
+            try:
+                io.copyBytes(part, out, COPY_BUFFER, False)
+            finally:
+                part.close()
+    finally:
+        out.close()
+
+
+def _only_part(fs, folder):
+    """The path of the one part file in ``folder``."""
+    found = [status.getPath() for status in fs.listStatus(folder) if status.getPath().getName().startswith("part-")]
+    if len(found) != 1:
+        raise RuntimeError(f"expected one CSV part file under {folder}, found {len(found)}")
+    return found[0]
+
+
 def write_csv_single(df: DataFrame, path: str, mode: str = "overwrite", **options) -> str:
     """Write exactly one CSV file with a header line first and no index column.
 
-    The rows are shuffled into one partition only for the final write, so the
-    work before it keeps its parallelism (``coalesce(1)`` would pull the
-    upstream aggregate into a single task too); the returned path is that
-    single part file.  Use it for hand-over files such as a finished report.
+    The rows are written by many tasks, whose parts are then joined, so no task
+    holds or writes all of them; the returned path is that single part file.
+    Use it for hand-over files such as a finished report.
     """
     opts = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false"}
     opts.update(options)
-    df.repartition(1).write.mode(mode).options(**opts).csv(path)
-    jvm_path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration())
-    parts = [st.getPath().toString() for st in fs.listStatus(jvm_path)
-             if st.getPath().getName().startswith("part-")]
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one CSV part file under {path}, found {len(parts)}")
-    return parts[0]
+    spark = df.sparkSession
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if mode == "ignore" and fs.exists(folder):
+        return _only_part(fs, folder).toString()
+    # A table without rows gives the header line, in a folder that is new or emptied as ``mode`` says.
+    df.limit(0).write.mode(mode).options(**opts).csv(path)
+    single, rows, joined = _only_part(fs, folder), f"{path}/_rows", f"{path}/_joined"
+    first = fs.open(single)
+    try:
+        header = bytes(first.readAllBytes())
+    finally:
+        first.close()
+    # Until the file is complete, the folder shows none.
+    fs.delete(single, False)
+    df.write.options(**opts | {"header": "false"}).csv(rows)
+    join_files(spark, rows, joined, header)
+    fs.rename(hadoop.Path(joined), single)
+    fs.delete(hadoop.Path(rows), True)
+    return single.toString()

@@ -13,9 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerspark.sources.csv import EMPTY_MARKER, EXACT_CSV_READ, EXACT_CSV_WRITE
-
-COPY_BUFFER = 4 * 1024 * 1024
+from ledgerspark.sources.csv import EMPTY_MARKER, EXACT_CSV_READ, EXACT_CSV_WRITE, join_files
 
 
 def write_csv_file(df: DataFrame, folder: str, order: list[Column | str]) -> str:
@@ -29,21 +27,7 @@ def write_csv_file(df: DataFrame, folder: str, order: list[Column | str]) -> str
     spark, options = df.sparkSession, {k: v for k, v in EXACT_CSV_WRITE.items() if k != "header"}
     rows = df.orderBy(*order).select(F.to_csv(F.struct(*df.columns), options).alias("value"))
     rows.write.option("lineSep", "\n").text(f"{folder}/parts")
-    hadoop, io = spark._jvm.org.apache.hadoop.fs, spark._jvm.org.apache.hadoop.io.IOUtils
-    parts, target = hadoop.Path(f"{folder}/parts"), hadoop.Path(f"{folder}/data.csv")
-    files = parts.getFileSystem(spark._jsc.hadoopConfiguration())
-    names = sorted(status.getPath().getName() for status in files.listStatus(parts) if status.getPath().getName().startswith("part-"))
-    out = files.create(target, False)
-    try:
-        out.write((",".join(df.columns) + "\n").encode())
-        for name in names:
-            part = files.open(hadoop.Path(parts, name))
-            try:
-                io.copyBytes(part, out, COPY_BUFFER, False)
-            finally:
-                part.close()
-    finally:
-        out.close()
+    join_files(spark, f"{folder}/parts", f"{folder}/data.csv", (",".join(df.columns) + "\n").encode())
     return f"{folder}/data.csv"
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
 
 from ledgerspark.plans import exports
-from ledgerspark.sources import large_csv, tables
+from ledgerspark.sources import csv, large_csv, tables
 
 SCHEMA = "id string, memo string, amount double, at timestamp_ntz"
 
@@ -61,3 +62,24 @@ def test_all_invoices_survive(spark, request, folder, piece_size):
     ordered = sorted(found, key=lambda r: r.first_line)
     assert ordered[0].first_line == 2
     assert [(r.invoice_id, r.loaded_at) for r in ordered] == sorted((r.invoice_id, r.loaded_at) for r in found)
+
+
+def test_the_exported_report_is_read_back_by_several_tasks(spark, small_dir, piece_size):
+    piece_size(20_000)
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merge, "false")
+    try:
+        found = exports.report_single_csv_export(spark, small_dir)
+        assert found.rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset(merge)
+
+
+def test_a_single_file_is_written_in_order_and_alone(spark, scratch):
+    rows = spark.range(0, 1000, 1, 8).selectExpr("id", "if(id % 3 = 0, null, 'a,\n') as text")
+    for _ in range(2):
+        path = csv.write_csv_single(rows, f"{scratch}/out")
+    seen = sorted(name for name in os.listdir(f"{scratch}/out") if not name.startswith("."))
+    assert seen == ["_SUCCESS", os.path.basename(path)]
+    text = "".join(f"{i},\n" if i % 3 == 0 else f'{i},"a,\n"\n' for i in range(1000))
+    assert open(path.removeprefix("file:"), newline="").read() == "id,text\n" + text
