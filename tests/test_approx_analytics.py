@@ -129,3 +129,12 @@ def test_clusters_assign_every_counterparty(spark, small_dir):
     inv = tables.invoices(spark, small_dir)
     assert out.count() == inv.where(F.col("counter_party").isNotNull()).select("counter_party").distinct().count()
     assert {r.cluster for r in out.select("cluster").distinct().collect()} <= set(range(5))
+
+
+def test_training_rows_are_dealt_by_their_number(spark, small_dir, scratch, monkeypatch):
+    train = tables.invoices(spark, small_dir).where("rating is not null")
+    analytics.save_history(train, f"{scratch}/history")
+    monkeypatch.setattr(analytics, "ROWS_PER_FIT_TASK", 100)
+    rows = analytics._training_rows(train, f"{scratch}/history")
+    assert rows.rdd.getNumPartitions() == -(-train.count() // 100) > 1
+    assert rows.count() == train.count()
